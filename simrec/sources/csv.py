@@ -25,9 +25,12 @@ _CSV_OPTIONS = {
     "nullValue": "",
     "encoding": "UTF-8",
 }
-# Writing an empty string as a quoted "" keeps it apart from null, which is an empty cell.
+# Null is an unquoted empty cell and the empty string a quoted "".  The reader maps an
+# unquoted empty cell to its nullValue, so it gets a sentinel no text equals; comparing a
+# quoted "" with an empty-string nullValue would turn it into null too.
+_NULL_SENTINEL = "\u0000<null>\u0000"
 _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "lineSep": "\n"}
-_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": "", "nullValue": _NULL_SENTINEL}
 
 REQUIRED_COLUMNS = ("id", "title", "overview", "genres", "keywords", "popularity", "poster_path")
 

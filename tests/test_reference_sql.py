@@ -1,0 +1,64 @@
+"""Relational jobs against their reference SQL, run by DuckDB over the same tables."""
+
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+import pytest
+
+from simrec.plans import jobs
+from simrec.plans import sql
+
+CASES = {
+    "marked_catalog": jobs.na_markers,
+    "complete_rows": jobs.drop_incomplete,
+    "cleaned_catalog": jobs.clean_catalog,
+    "rejected_rows": jobs.catalog_rejects,
+    "repeated_ids": jobs.duplicate_ids,
+    "popularity_ranking": jobs.top_popular,
+    "indexed_items": jobs.item_index,
+    "indexed_item_cards": jobs.item_cards,
+    "title_seeds": jobs.title_index,
+    "shared_titles": jobs.duplicate_titles,
+    "request_deliveries": jobs.distinct_requests,
+    "request_seeds": jobs.resolve_titles,
+    "deployed_request_errors": jobs.request_errors,
+    "staged_request_errors": jobs.request_errors_staged,
+    "title_demand": jobs.requested_titles,
+}
+
+
+def _rows(df: pd.DataFrame):
+    out = []
+    for rec in df.astype(object).values.tolist():
+        row = []
+        for v in rec:
+            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+                row.append(None)
+            elif isinstance(v, pd.Timestamp):
+                row.append(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v)
+            elif isinstance(v, (float, np.floating)) and float(v).is_integer():
+                row.append(int(v))
+            else:
+                row.append(v)
+        out.append(tuple(row))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_equals_sql(spark, folder, name):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("movie_catalog", "title_requests"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    want = con.execute(sql.load(name)).df()
+    got = CASES[name](spark, folder).toPandas()
+    assert list(got.columns) == list(want.columns)
+    assert _rows(got) == _rows(want)
