@@ -1,6 +1,7 @@
 """Column expressions: every per-row rule of the pipeline as a built-in Spark expression."""
 
 from simrec.functions.text import (
+    decode_tag_cell,
     lower_text,
     missing_to_null,
     movie_link,
@@ -10,11 +11,13 @@ from simrec.functions.text import (
     remove_stop_words,
     strip_title,
     tag_cell_is_empty_array,
+    tags_from_records,
     tags_text,
     tokenize,
 )
 
 __all__ = [
+    "decode_tag_cell",
     "lower_text",
     "missing_to_null",
     "movie_link",
@@ -24,6 +27,7 @@ __all__ = [
     "remove_stop_words",
     "strip_title",
     "tag_cell_is_empty_array",
+    "tags_from_records",
     "tags_text",
     "tokenize",
 ]

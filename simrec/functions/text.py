@@ -47,12 +47,17 @@ def _bracketed(c: Column) -> Column:
     return c.startswith("[") & c.endswith("]")
 
 
-def parse_tag_cell(c) -> Column:
-    """Tag list of one serialized cell: names without U+0020 spaces, lower-cased, in order.
+def decode_tag_cell(c) -> Column:
+    """The cell decoded as an array of records with a variant ``name``, or null."""
+    return F.from_json(_col(c), _TAG_SCHEMA, _JSON_OPTIONS)
 
-    Returns an empty array for a missing or malformed cell (see the module docstring)."""
-    c = _col(c)
-    records = F.from_json(c, _TAG_SCHEMA, _JSON_OPTIONS)
+
+def tags_from_records(c, records) -> Column:
+    """Tag list from a cell and its decoded records (see ``decode_tag_cell``).
+
+    Kept apart from the decoding so a plan can decode each cell once in one projection and
+    read the records several times in the next."""
+    c, records = _col(c), _col(records)
     well_formed = (
         c.isNotNull()
         & _bracketed(c)
@@ -70,6 +75,13 @@ def parse_tag_cell(c) -> Column:
     return F.when(well_formed, names).otherwise(F.array().cast("array<string>"))
 
 
+def parse_tag_cell(c) -> Column:
+    """Tag list of one serialized cell: names without U+0020 spaces, lower-cased, in order.
+
+    Returns an empty array for a missing or malformed cell (see the module docstring)."""
+    return tags_from_records(c, decode_tag_cell(c))
+
+
 def tag_cell_is_empty_array(c) -> Column:
     """True when the cell is a well-formed JSON array with no elements, such as ``[]`` or ``[ ]``."""
     c = _col(c)

@@ -146,12 +146,23 @@ def nearest_neighbours(weights: DataFrame, item_ids: DataFrame, k: int = 10,
                        block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """query_id, rank, id, score: the k nearest items of each seed (every item by default).
 
-    ``item_ids`` lists all model items, including those with an empty vector."""
+    ``item_ids`` lists all model items, including those with an empty vector.  When the
+    seeds are more than half of the items, scoring each unordered pair once and keeping the
+    seeds' rows is cheaper than scoring seeds against all items, so that plan is used."""
     n_items = item_ids.count()
-    cand = block_pair_scores(weights, "topk", k=k, seeds=seeds, n_items=n_items,
-                             block_size=block_size)
-    all_seeds = item_ids.select(F.col("id").alias("query_id")) if seeds is None else seeds
-    return rank_candidates(cand, all_seeds.select("query_id").distinct(), item_ids, k)
+    if seeds is None:
+        all_seeds = item_ids.select(F.col("id").alias("query_id"))
+        cand = block_pair_scores(weights, "topk", k=k, n_items=n_items, block_size=block_size)
+    else:
+        all_seeds = seeds.select("query_id").distinct()
+        n_seeds = all_seeds.count()
+        if 2 * n_seeds > n_items:
+            cand = block_pair_scores(weights, "topk", k=k, n_items=n_items, block_size=block_size)
+            cand = cand.join(all_seeds, "query_id", "left_semi")
+        else:
+            cand = block_pair_scores(weights, "topk", k=k, seeds=all_seeds, n_items=n_items,
+                                     n_seeds=n_seeds, block_size=block_size)
+    return rank_candidates(cand, all_seeds, item_ids, k)
 
 
 def scores_for_seed(weights: DataFrame, seed_id) -> DataFrame:

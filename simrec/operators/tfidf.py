@@ -40,8 +40,11 @@ def term_counts(corpus: DataFrame, text_col: str = "soup", stop_words=ENGLISH_ST
     The narrow (id, terms) rows are hash-partitioned by id once; counting per (id, term) and
     the later per-item normalization then run inside those partitions without another shuffle."""
     per_item = terms(corpus, text_col, stop_words).repartition("id")
+    # explode_outer: a plain explode lets the optimizer infer ``size(terms) > 0`` and push
+    # that filter below the repartition, which tokenizes every text twice.
     return (
-        per_item.select("id", F.explode("terms").alias("term"))
+        per_item.select("id", F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("id", "term")
         .agg(F.count("*").alias("tf"))
     )
