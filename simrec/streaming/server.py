@@ -1,16 +1,19 @@
 """Continuous request serving with Structured Streaming.
 
-The request log is read as a file stream.  Every micro-batch goes through ``foreachBatch``:
-
-1. keep each request's first delivery in the batch (smallest received_at);
-2. drop requests answered in an earlier batch (anti-join with the ``answered`` table);
-3. answer the rest against the model, built once before the stream starts;
-4. write results, errors and the newly answered ids under ``batch_id=<n>``.
-
-Step 4 replaces the folder of its own batch, and step 2 only looks at earlier batches, so a
-micro-batch replayed after a crash rewrites the same rows: with the stream checkpoint this
-gives exactly-once answers across stops and restarts.  Late and repeated deliveries need no
-watermark: whatever their delay, a request id is answered once.
+The request log is read as a file stream and grouped by request_id in a stateful streaming
+aggregation (update mode).  Per request the state keeps its first delivery -- the smallest
+``(received_at, title, requested_at)`` -- and the timestamps of the first and the latest
+micro-batch that saw it.  A row of the update output is a *new* request exactly when both
+timestamps are the current batch's: later deliveries of an answered request update the
+state but are not answered again, however late they arrive, so no watermark is needed.
+
+``foreachBatch`` answers the new requests against the model (built once before the stream
+starts) and writes results and errors under ``batch_id=<n>``.  A micro-batch replayed after a
+failure reuses its recorded timestamp and rewrites its own folder, so together with the
+checkpoint every request is answered exactly once across stops and restarts.
+
+The state holds one small row per request id; on a cluster, use the RocksDB state store
+provider so it lives on local disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -46,19 +49,16 @@ class StreamPaths:
     def errors(self) -> str:
         return os.path.join(self.root, "errors")
 
-    @property
-    def answered(self) -> str:
-        return os.path.join(self.root, "answered")
-
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not os.path.isdir(path) and not path.startswith(("s3", "gs", "abfs", "hdfs", "dbfs")):
-        return None
-    try:
-        done = spark.read.parquet(path)
-    except Exception:  # no batch written yet
-        return None
-    return done.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).select("request_id")
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """Streaming aggregate: per request_id its first delivery and the first and latest
+    micro-batch timestamps that saw it."""
+    stamped = log.withColumn("_batch_at", F.current_timestamp())
+    return stamped.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "title", "requested_at")).alias("first"),
+        F.min("_batch_at").alias("first_batch_at"),
+        F.max("_batch_at").alias("last_batch_at"),
+    )
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -66,25 +66,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def answer_micro_batch(model: Model, paths: StreamPaths):
-    """The ``foreachBatch`` function serving one micro-batch of deliveries."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = (
-            batch.groupBy("request_id")
-            .agg(F.min(F.struct("received_at", "title", "requested_at")).alias("f"))
-            .select("request_id", "f.title", "f.requested_at", "f.received_at")
+    """The ``foreachBatch`` function serving the requests first seen in one micro-batch."""
+
+    def run(updates: DataFrame, batch_id: int) -> None:
+        fresh = updates.where(F.col("first_batch_at") == F.col("last_batch_at")).select(
+            "request_id", "first.title", "first.requested_at", "first.received_at"
         )
-        seen = _earlier(spark, paths.answered, batch_id)
-        fresh = first if seen is None else first.join(seen, "request_id", "left_anti")
-        fresh = fresh.cache()
-        try:
-            ans = serve.answer(model, fresh)
-            _write_batch(ans.results, paths.results, batch_id)
-            _write_batch(ans.errors, paths.errors, batch_id)
-            _write_batch(fresh.select("request_id"), paths.answered, batch_id)
-        finally:
-            fresh.unpersist()
+        ans = serve.answer(model, fresh)
+        _write_batch(ans.results, paths.results, batch_id)
+        _write_batch(ans.errors, paths.errors, batch_id)
 
     return run
 
@@ -101,11 +91,11 @@ def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = reader.parquet(source)
+    updates = first_deliveries(reader.parquet(source))
     writer = (
-        log.writeStream.foreachBatch(answer_micro_batch(model, paths))
+        updates.writeStream.outputMode("update")
+        .foreachBatch(answer_micro_batch(model, paths))
         .option("checkpointLocation", paths.checkpoint)
-        .queryName(f"serve_{model.preset.name}_{abs(hash(out_dir)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
