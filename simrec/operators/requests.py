@@ -78,3 +78,50 @@ def request_errors(resolved: DataFrame, preset: Preset) -> DataFrame:
     missing = F.col("title").isNull() | (F.col("title") == "")
     error = F.when(missing, F.lit(MISSING_TITLE_ERROR)).otherwise(preset.not_found_error(F.col("title")))
     return resolved.where(F.col("seed").isNull()).select("request_id", error.alias("error"))
+
+
+def _folded(c):
+    return F.lower(strip_title(F.col(c)))
+
+
+def near_miss_titles(requests: DataFrame, items: DataFrame, preset: Preset) -> DataFrame:
+    """Unresolved requested titles that match an indexed title once case and surrounding
+    white space are ignored.
+
+    requested_title, n_requests, suggested_title, suggested_id: one row per unresolved title
+    string and matching indexed title; the suggestion's id is the item a request for the
+    suggested title resolves to.  Requests are first reduced to one row per distinct title
+    (map-side combined), so a trending title costs one row in the join."""
+    index = title_index(items, preset)
+    resolved = resolve(requests, index, preset)
+    unresolved = (
+        resolved.where(F.col("seed").isNull() & F.col("title").isNotNull() & (F.col("title") != ""))
+        .groupBy("title").agg(F.count("*").alias("n_requests"))
+    )
+    keyed_index = index.select(
+        _folded("title").alias("_fold"), F.col("title").alias("suggested_title"),
+        F.col("id").alias("suggested_id"))
+    return (
+        unresolved.where(_folded("title") != "")
+        .select(F.col("title").alias("requested_title"), "n_requests", _folded("title").alias("_fold"))
+        .join(keyed_index, "_fold")
+        .drop("_fold")
+    )
+
+
+def latency_report(log: DataFrame) -> DataFrame:
+    """Per hour of day (UTC) of sending: requests, deliveries, repeated deliveries and the
+    50th, 95th and 100th percentile of the delay from sending to first arrival (ms)."""
+    per_request = distinct_requests(log)
+    delay_ms = F.col("delay_us") / F.lit(1000.0)
+    return (
+        per_request.groupBy(F.hour("requested_at").alias("hour"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.sum("n_deliveries").cast("long").alias("n_deliveries"),
+            F.sum(F.when(F.col("n_deliveries") > 1, 1).otherwise(0)).cast("long").alias("n_redelivered"),
+            F.percentile_approx(delay_ms, 0.5, 10000).alias("p50_delay_ms"),
+            F.percentile_approx(delay_ms, 0.95, 10000).alias("p95_delay_ms"),
+            F.max(delay_ms).alias("max_delay_ms"),
+        )
+    )

@@ -284,6 +284,17 @@ def requested_titles(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count("*").alias("n_requests"), F.first(outcome).alias("outcome")))
 
 
+def near_miss_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved requested titles that match an indexed title up to case and white space."""
+    reqs = rq.one_per_request(read_requests(spark, folder))
+    return rq.near_miss_titles(reqs, items_of(_corpus_rows(spark, folder)), DEPLOYED)
+
+
+def request_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly request volume, redeliveries and delay percentiles of the request log."""
+    return rq.latency_report(read_requests(spark, folder))
+
+
 def request_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Requests the deployed recommender rejects, with their error text."""
     m = _model(spark, folder, "request_errors", DEPLOYED)

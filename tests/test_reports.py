@@ -147,3 +147,33 @@ def test_stage_stats_and_params(spark, ref):
     assert params["deployed"].row_cap == 60000 and params["staged"].row_cap is None
     assert params["deployed"].stop_words == len(ENGLISH_STOP_WORDS)
     assert params["deployed"].n_weights == sum(len(x) for x in ref["weights"].values())
+
+
+def test_near_miss_titles(spark, ref):
+    seed_of = ref["seed_of"]
+    folded = {}
+    for t, sid in seed_of.items():
+        folded.setdefault(t.strip().lower(), []).append((t, sid))
+    counts = {}
+    for title in ref["requests"].values():
+        if title and title not in seed_of:
+            counts[title] = counts.get(title, 0) + 1
+    want = {(t, n, s, sid) for t, n in counts.items() if t.strip().lower()
+            for s, sid in folded.get(t.strip().lower(), [])}
+    got = {(r.requested_title, r.n_requests, r.suggested_title, r.suggested_id)
+           for r in jobs.near_miss_titles(spark, ref["folder"]).collect()}
+    assert got == want
+
+
+def test_request_latency_report(spark, ref):
+    log = pd.read_parquet(os.path.join(ref["folder"], "title_requests.parquet"))
+    g = log.groupby("request_id").agg(first=("received_at", "min"), sent=("requested_at", "first"),
+                                      n=("received_at", "size"))
+    g["hour"] = g["sent"].dt.hour
+    got = {r.hour: r for r in jobs.request_latency_report(spark, ref["folder"]).collect()}
+    for hour, grp in g.groupby("hour"):
+        assert got[hour].n_requests == len(grp)
+        assert got[hour].n_deliveries == int(grp.n.sum())
+        assert got[hour].n_redelivered == int((grp.n > 1).sum())
+        delay = (grp["first"] - grp["sent"]).dt.total_seconds() * 1000
+        assert got[hour].max_delay_ms == pytest.approx(delay.max(), abs=1e-3)
