@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from simrec.config import CATALOG_COLUMNS, NA_MARKERS, TEXT_COLUMNS
 from simrec.functions import missing_to_null, nan_to_null
+from simrec.session import checkpoint_dir
 
 
 def apply_na_markers(raw: DataFrame, markers=NA_MARKERS) -> DataFrame:
@@ -74,19 +75,22 @@ def catalog_rejects(raw: DataFrame) -> DataFrame:
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids on two or more raw lines: line count, distinct line contents (row_ord ignored,
-    nulls equal) and the row_ord cleaning keeps, or null when no line of the id is kept."""
+    nulls equal) and the row_ord cleaning keeps, or null when no line of the id is kept.
+
+    Only the lines of repeated ids are compared by content: a cheap count per id finds them
+    first, so the full rows of the rest of the catalog are never shuffled."""
     with_id = raw.where(F.col("id").isNotNull())
+    repeated = with_id.groupBy("id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= 2)
     content = [c for c in CATALOG_COLUMNS if c != "row_ord"]
-    # Distinct contents per id: first collapse identical lines (partial aggregation handles
-    # an id with many copies), then count per id.
     variants = (
-        with_id.groupBy(*content).agg(F.count("*").alias("_n"))
-        .groupBy("id").agg(F.count("*").alias("n_variants"), F.sum("_n").alias("n_rows"))
-        .where(F.col("n_rows") >= 2)
+        with_id.join(repeated.select("id"), "id", "left_semi")
+        .groupBy(*content).agg(F.count("*").alias("_n"))
+        .groupBy("id").agg(F.count("*").alias("n_variants"))
     )
     kept = _first_row_per_id(drop_incomplete(raw)).withColumnRenamed("row_ord", "kept_row_ord")
-    return variants.join(kept, "id", "left").select(
-        "id", F.col("n_rows").cast("long"), F.col("n_variants").cast("long"), "kept_row_ord"
+    return (
+        repeated.join(variants, "id").join(kept, "id", "left")
+        .select("id", F.col("n_rows").cast("long"), F.col("n_variants").cast("long"), "kept_row_ord")
     )
 
 
@@ -95,18 +99,56 @@ def popularity_order():
     return [F.col("popularity").desc_nulls_last(), F.col("id").asc()]
 
 
-def top_popular(cleaned: DataFrame, n: int) -> DataFrame:
-    """The n most popular cleaned movies with a consecutive popularity_rank from 1.
+# Above this many rows (n times the number of input partitions) the single merge task of an
+# ordered limit gets too big, and the ranking switches to a range-partitioned sort.
+MERGE_ROWS_LIMIT = 10_000_000
 
-    Only the narrow (id, popularity) projection is ranked: Spark plans the ordered limit as a
-    per-partition top-n followed by one merge of at most n rows per partition."""
-    narrow = cleaned.select("id", nan_to_null("popularity").alias("popularity"))
+
+def _top_by_limit(narrow: DataFrame, n: int) -> DataFrame:
     top = narrow.orderBy(*popularity_order()).limit(n)
     # The window below sees at most n rows: the limit has already bounded it.
     rank = F.row_number().over(Window.orderBy(*popularity_order()))
     return top.select(rank.cast("int").alias("popularity_rank"), "id", "popularity")
 
 
+def _top_by_range(narrow: DataFrame, n: int) -> DataFrame:
+    """Exact ranking by a range-partitioned sort: partitions hold consecutive key ranges, so
+    a rank is the row count of all earlier partitions plus the position inside its own.
+    Only one count per partition reaches the driver."""
+    spark = narrow.sparkSession
+    checkpoint_dir(spark)
+    ordered = narrow.repartitionByRange(*popularity_order()).sortWithinPartitions(*popularity_order())
+    parts = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = sorted(tuple(r) for r in parts.groupBy("_part").agg(F.count("*")).collect())
+    offsets, total = [], 0
+    for part, count in counts:
+        if total >= n:
+            break
+        offsets.append((part, total))
+        total += count
+    if not offsets:
+        return spark.createDataFrame([], "popularity_rank int, id bigint, popularity double")
+    start = spark.createDataFrame(offsets, "_part int, _offset bigint")
+    position = F.row_number().over(Window.partitionBy("_part").orderBy(*popularity_order()))
+    return (
+        parts.join(F.broadcast(start), "_part")
+        .select((F.col("_offset") + position).cast("int").alias("popularity_rank"), "id", "popularity")
+        .where(F.col("popularity_rank") <= n)
+    )
+
+
+def top_popular(cleaned: DataFrame, n: int, merge_rows_limit: int = MERGE_ROWS_LIMIT) -> DataFrame:
+    """The n most popular cleaned movies with a consecutive popularity_rank from 1.
+
+    Only the narrow (id, popularity) projection is ranked.  A small enough input uses an
+    ordered limit (a per-partition top-n and one merge); a larger one a range-partitioned
+    sort, so no task ever merges more than ``merge_rows_limit`` rows."""
+    narrow = cleaned.select("id", nan_to_null("popularity").alias("popularity"))
+    if n * narrow.rdd.getNumPartitions() <= merge_rows_limit:
+        return _top_by_limit(narrow, n)
+    return _top_by_range(narrow, n)
+
+
 def cap_by_popularity(cleaned: DataFrame, n: int | None) -> DataFrame:
     """The cleaned rows of the n most popular movies (all rows when n is None)."""
     if n is None:

@@ -62,3 +62,14 @@ def test_job_equals_sql(spark, folder, name):
     got = CASES[name](spark, folder).toPandas()
     assert list(got.columns) == list(want.columns)
     assert _rows(got) == _rows(want)
+
+
+def test_ranking_paths_agree(spark, folder):
+    from simrec.operators import catalog as cat
+    from simrec.sources.tables import read_catalog
+
+    cleaned = cat.clean_catalog(read_catalog(spark, folder))
+    for n in (1, 7, 100, 10_000):
+        small = sorted(map(tuple, cat.top_popular(cleaned, n).collect()))
+        big = sorted(map(tuple, cat.top_popular(cleaned, n, merge_rows_limit=0).collect()))
+        assert small == big
