@@ -201,13 +201,20 @@ def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_params(spark: SparkSession, folder: str) -> DataFrame:
-    """Parameters of both presets' models, as read back from their written tables."""
+    """Parameters of both presets' models, as read back from their written tables.
+
+    The counts are taken from the tables read back and checked against the params row
+    written at build time, so a partial or stale model is caught before it is served."""
     out = []
     for preset in (DEPLOYED, STAGED):
         built = _model(spark, folder, "model_params", preset)
         m = Model.load(spark, built.path)
-        out.append((preset.name, m.items.count(), m.vocab.count(), preset.max_features,
-                    preset.row_cap, len(ENGLISH_STOP_WORDS), m.weights.count()))
+        row = (preset.name, m.items.count(), m.vocab.count(), preset.max_features,
+               preset.row_cap, len(ENGLISH_STOP_WORDS), m.weights.count())
+        stored = m.params.first()
+        if tuple(stored) != row:
+            raise RuntimeError(f"model at {built.path} does not match its params: {tuple(stored)} != {row}")
+        out.append(row)
     return spark.createDataFrame(
         out,
         "preset string, n_items bigint, vocab_size bigint, max_features int, row_cap int, "

@@ -85,14 +85,15 @@ def fit(spark: SparkSession, items: DataFrame, corpus: DataFrame, preset: Preset
         tfidf.vocabulary(tfidf.term_stats(tf), preset.max_features, n_items),
         os.path.join(path, "vocab"),
     )
-    if vocab.limit(1).count() == 0:
+    vocab_size = vocab.count()
+    if vocab_size == 0:
         raise tfidf.EmptyVocabularyError("empty vocabulary: no term survives stop-word removal")
     weights = write_and_read(tfidf.weights(tf, vocab), os.path.join(path, "weights"))
     params = spark.createDataFrame(
         [(
             preset.name,
             n_items,
-            vocab.count(),
+            vocab_size,
             preset.max_features,
             preset.row_cap,
             len(stop_words),
@@ -102,7 +103,8 @@ def fit(spark: SparkSession, items: DataFrame, corpus: DataFrame, preset: Preset
         "stop_words int, n_weights bigint",
     )
     write_table(params.coalesce(1), os.path.join(path, "params"))
-    return Model.load(spark, path)
+    return Model(path=path, preset=preset, items=items, vocab=vocab, weights=weights,
+                 params=spark.read.parquet(os.path.join(path, "params")))
 
 
 def build_model(spark: SparkSession, raw: DataFrame, preset: Preset, path: str) -> Model:
