@@ -6,7 +6,7 @@
 ``folder`` holds ``movie_catalog.parquet``, ``title_requests.parquet`` and
 ``movie_soups.parquet``.  Jobs write their own tables under the session's work folder
 (``simrec.workspace`` or ``<spark.checkpoint.dir>/simrec``); ``--out`` also writes the
-returned result as Parquet.
+returned result as Parquet to a path that must not exist yet.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"simrec-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=80)
     return 0

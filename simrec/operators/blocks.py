@@ -17,6 +17,7 @@ import pandas as pd
 # after rounding to six decimals, so it is passed on for the exact ranking in Spark.
 ROUNDING_MARGIN = 2e-6
 _MAX_PAIRS_PER_CHUNK = 4_000_000
+TILE_ROWS = 2048
 
 OUTPUT_SCHEMA = "query_id long, id long, score double"
 
@@ -128,30 +129,45 @@ def block_pair_kernel(mode: str, k: int = 10, threshold: float = 0.0, symmetric:
         r_ids, r_row = _local_rows(ids[rm])
         if len(l_ids) == 0 or len(r_ids) == 0:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        S = score_matrix(l_row, tid[lm], w[lm], len(l_ids), r_row, tid[rm], w[rm], len(r_ids),
-                         dense_fraction)
-        _exclude_self(S, l_ids, r_ids)
+        l_tid, l_w = tid[lm], w[lm]
+        r_tid, r_w = tid[rm], w[rm]
         parts = []
-        if mode == "topk":
-            parts.append(_top_k_rows(S, l_ids, r_ids, k))
-            if symmetric and g1 != g2:
-                parts.append(_top_k_rows(S.T, r_ids, l_ids, k))
-        elif mode == "threshold":
-            rows, cols = np.nonzero(S >= threshold - ROUNDING_MARGIN)
-            a, b = l_ids[rows], r_ids[cols]
-            keep = a < b if same_block else np.ones(len(a), dtype=bool)
-            lo, hi = np.minimum(a, b)[keep], np.maximum(a, b)[keep]
-            parts.append((lo, hi, S[rows, cols][keep]))
-        elif mode == "shared":
-            rows, cols = np.nonzero(S > 0)
-            parts.append((l_ids[rows], r_ids[cols], S[rows, cols]))
-            if symmetric and g1 != g2:
-                parts.append((r_ids[cols], l_ids[rows], S[rows, cols]))
-        else:
-            raise ValueError(f"unknown mode {mode!r}")
+        # The seed side is scored in tiles of at most TILE_ROWS rows, so a large block never
+        # needs more than TILE_ROWS x (items in block) scores in memory at once.
+        order = np.argsort(l_row, kind="stable")
+        l_row, l_tid, l_w = l_row[order], l_tid[order], l_w[order]
+        for lo in range(0, len(l_ids), TILE_ROWS):
+            hi = min(lo + TILE_ROWS, len(l_ids))
+            a, b = np.searchsorted(l_row, [lo, hi])
+            t_ids = l_ids[lo:hi]
+            S = score_matrix(l_row[a:b] - lo, l_tid[a:b], l_w[a:b], hi - lo,
+                             r_row, r_tid, r_w, len(r_ids), dense_fraction)
+            _exclude_self(S, t_ids, r_ids)
+            parts += _emit(S, t_ids, r_ids, same_block)
         q = np.concatenate([p[0] for p in parts])
         i = np.concatenate([p[1] for p in parts])
         s = np.concatenate([p[2] for p in parts])
         return pd.DataFrame({"query_id": q.astype(np.int64), "id": i.astype(np.int64), "score": s})
 
+    def _emit(S, t_ids, r_ids, same_block):
+        if mode == "topk":
+            out = [_top_k_rows(S, t_ids, r_ids, k)]
+            if symmetric and not same_block:
+                # Seeds of the other block: each tile contributes its own near-top-k, and the
+                # union over tiles still holds every seed's true top k.
+                out.append(_top_k_rows(S.T, r_ids, t_ids, k))
+            return out
+        if mode == "threshold":
+            rows, cols = np.nonzero(S >= threshold - ROUNDING_MARGIN)
+            a, b = t_ids[rows], r_ids[cols]
+            keep = a < b if same_block else np.ones(len(a), dtype=bool)
+            return [(np.minimum(a, b)[keep], np.maximum(a, b)[keep], S[rows, cols][keep])]
+        if mode == "shared":
+            rows, cols = np.nonzero(S > 0)
+            out = [(t_ids[rows], r_ids[cols], S[rows, cols])]
+            if symmetric and not same_block:
+                out.append((r_ids[cols], t_ids[rows], S[rows, cols]))
+            return out
+        raise ValueError(f"unknown mode {mode!r}")
+
     return run

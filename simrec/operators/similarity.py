@@ -8,8 +8,10 @@ Two physical strategies compute the same scores:
 
 * ``scores_for_seed``: a term join against the broadcast vector of one seed (bounded by the
   vocabulary size); cheap when there are few seeds.
-* block pairs: items are hashed into blocks of about ``block_size``; every (seed block, item
-  block) pair becomes one ``applyInPandas`` group scored by ``simrec.operators.blocks``.  The
+* block pairs: items are hashed into blocks of at most ``block_size`` (fewer, larger blocks
+  mean fewer copies of each vector entry; the kernel scores a block in tiles of 2,048 seeds);
+  every (seed block, item block) pair becomes one ``applyInPandas`` group scored by
+  ``simrec.operators.blocks``.  The
   work is quadratic, as exact all-pairs search is, but no group ever holds more than two
   blocks, hot terms cost one matrix product instead of df^2 joined rows, and a task emits
   only what the caller keeps.
@@ -31,11 +33,19 @@ from simrec.operators.blocks import OUTPUT_SCHEMA, block_pair_kernel
 # executors do not need this package installed.
 cloudpickle.register_pickle_by_value(blocks)
 
-DEFAULT_BLOCK_SIZE = 2048
+# Largest block: the kernel scores it in tiles, so this bounds replication, not memory.
+DEFAULT_BLOCK_SIZE = 8192
+# At least this many block pairs per core, so every core gets work.
+PAIRS_PER_CORE = 2
 
 
-def _blocks_for(n: int, block_size: int) -> int:
-    return max(1, math.ceil(n / block_size))
+def _blocks_for(n: int, block_size: int, cores: int = 1, symmetric: bool = False) -> int:
+    """Block count: blocks of at most ``block_size`` items, and enough block pairs to keep
+    ``cores`` busy.  Fewer, larger blocks mean fewer copies of every vector entry."""
+    nb = max(1, math.ceil(n / block_size))
+    while (nb * (nb + 1) // 2 if symmetric else nb) < PAIRS_PER_CORE * cores and nb < n:
+        nb += 1
+    return nb
 
 
 def _block_of(col: str, n_blocks: int):
@@ -91,16 +101,18 @@ def block_pair_scores(weights: DataFrame, mode: str, k: int = 10, threshold: flo
     v = weights.select("id", "term_id", "weight")
     if n_items is None:
         n_items = v.select("id").distinct().count()
+    cores = weights.sparkSession.sparkContext.defaultParallelism
     if seeds is None:
-        nb = _blocks_for(n_items, block_size)
+        nb = _blocks_for(n_items, block_size, cores, symmetric=True)
         groups = _symmetric_groups(v, nb)
         kernel = block_pair_kernel(mode, k=k, threshold=threshold, symmetric=True)
     else:
         seed_v = v.join(seeds.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")
         if n_seeds is None:
             n_seeds = seeds.select("query_id").distinct().count()
-        groups = _cross_groups(seed_v, _blocks_for(n_seeds, block_size), v,
-                               _blocks_for(n_items, block_size))
+        n_seed_blocks = _blocks_for(n_seeds, block_size)
+        groups = _cross_groups(seed_v, n_seed_blocks, v,
+                               _blocks_for(n_items, block_size, math.ceil(cores / n_seed_blocks)))
         kernel = block_pair_kernel(mode, k=k, threshold=threshold, symmetric=False)
     return groups.groupBy("g1", "g2").applyInPandas(kernel, OUTPUT_SCHEMA)
 

@@ -3,7 +3,8 @@
 Each function takes a SparkSession and the folder that holds ``movie_catalog``,
 ``title_requests`` and ``movie_soups`` as Parquet, runs one job, writes the tables the job is
 meant to leave behind under the session's work folder (see ``simrec.session``) and returns
-its main result as a DataFrame.
+its main result as a DataFrame.  Every run writes new folders; earlier runs are left as they
+are, and the returned DataFrames read the new ones.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from simrec.plans import serve
 from simrec.plans.model import Model, build_model, deployed_corpus, items_of, vectorize_soups
 from simrec.session import job_dir
 from simrec.sources import csv as csv_io
-from simrec.sources.tables import read_catalog, read_requests, read_soups, write_and_read
+from simrec.sources.tables import fresh_dir, read_catalog, read_requests, read_soups, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,12 @@ EXPLAIN_TERMS = 3
 
 def _model(spark: SparkSession, folder: str, job: str, preset: Preset) -> Model:
     return build_model(spark, read_catalog(spark, folder), preset,
-                       os.path.join(job_dir(spark, job, folder), f"model_{preset.name}"))
+                       fresh_dir(job_dir(spark, job, folder), f"model_{preset.name}"))
 
 
 def _out(spark: SparkSession, folder: str, job: str, table: str) -> str:
-    return os.path.join(job_dir(spark, job, folder), table)
+    """A new path for one output table of one run of a job."""
+    return os.path.join(fresh_dir(job_dir(spark, job, folder)), table)
 
 
 def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +393,7 @@ def results_json(spark: SparkSession, folder: str) -> DataFrame:
     ans = _batch(spark, folder, "results_json", DEPLOYED)
     bodies = serve.response_bodies(ans)
     path = _out(spark, folder, "results_json", "responses")
-    bodies.write.mode("overwrite").json(path)
+    bodies.write.mode("errorifexists").json(path)
     return spark.read.schema("request_id long, body string").json(path)
 
 

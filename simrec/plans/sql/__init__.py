@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the relational jobs, over views named after the raw
-tables: ``movie_catalog`` and ``title_requests``.
+"""The relational jobs written once more as plain SQL (DuckDB dialect) over views named after
+the raw tables, ``movie_catalog`` and ``title_requests``; the tests compare the Spark jobs with them.
 
 Files may start with ``-- include: name`` lines; ``load`` puts the named fragments (common
 table expressions) in front of the query, so every statement it returns is self-contained.

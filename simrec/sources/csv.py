@@ -40,9 +40,9 @@ class MissingColumnError(ValueError):
 
 
 def write_catalog_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write catalog rows as CSV with a header, replacing an earlier folder."""
+    """Write catalog rows as CSV with a header to a new folder (an existing one is an error)."""
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).option("quoteAll", "false").csv(path)
+    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def _file_order_row_ord(df: DataFrame) -> DataFrame:

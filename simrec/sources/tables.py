@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +32,18 @@ def read_soups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fresh_dir(parent: str, prefix: str = "run") -> str:
+    """A folder name under ``parent`` that no earlier run used: prefix, UTC time, random tag.
+
+    Jobs write every run into such a folder and never delete or overwrite earlier output;
+    a rerun's tables replace the earlier ones by being the ones its results and model read."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(parent, f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet, replacing an earlier table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new path; an existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:

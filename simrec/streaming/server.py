@@ -8,9 +8,10 @@ timestamps are the current batch's: later deliveries of an answered request upda
 state but are not answered again, however late they arrive, so no watermark is needed.
 
 ``foreachBatch`` answers the new requests against the model (built once before the stream
-starts) and writes results and errors under ``batch_id=<n>``.  A micro-batch replayed after a
-failure reuses its recorded timestamp and rewrites its own folder, so together with the
-checkpoint every request is answered exactly once across stops and restarts.
+starts) and writes results and errors under ``batch_id=<n>/attempt=<tag>``.  A micro-batch
+replayed after a failure reuses its recorded timestamp, so every attempt of a batch holds the
+same rows; readers keep one committed attempt per batch.  Nothing is ever deleted, and with
+the checkpoint every request is answered exactly once across stops and restarts.
 
 The state holds one small row per request id; on a cluster, use the RocksDB state store
 provider so it lives on local disk rather than in executor memory.
@@ -19,6 +20,7 @@ provider so it lives on local disk rather than in executor memory.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,10 @@ from simrec.config import DEPLOYED, REQUEST_SCHEMA, Preset
 from simrec.plans import serve
 from simrec.plans.model import Model, build_model
 from simrec.session import job_dir
-from simrec.sources.tables import read_catalog, table_path
+from simrec.sources.tables import fresh_dir, read_catalog, table_path
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,18 @@ def first_deliveries(log: DataFrame) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+    attempt = "a" + uuid.uuid4().hex  # a letter first: never read back as a number
+    df.write.mode("errorifexists").parquet(
+        os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
+
+
+def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Rows of the first committed attempt of each batch (attempts of a batch are equal).
+
+    The attempt table has one row per batch and attempt, so it is broadcast."""
+    chosen = df.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return df.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(
+        BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def answer_micro_batch(model: Model, paths: StreamPaths):
@@ -104,14 +118,15 @@ def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
 def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(results, errors) written by a server so far, without the batch column."""
     paths = StreamPaths(out_dir)
-    results = spark.read.parquet(paths.results).drop(BATCH_COLUMN)
-    errors = spark.read.parquet(paths.errors).drop(BATCH_COLUMN)
+    results = _one_attempt_per_batch(spark.read.parquet(paths.results))
+    errors = _one_attempt_per_batch(spark.read.parquet(paths.errors))
     return results, errors
 
 
 def _run(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> str:
     root = job_dir(spark, "stream_recommend", folder)
-    model = build_model(spark, read_catalog(spark, folder), preset, os.path.join(root, "model"))
+    model = build_model(spark, read_catalog(spark, folder), preset,
+                        fresh_dir(os.path.join(root, "models"), f"model_{preset.name}"))
     query = serve_stream(spark, model, folder, os.path.join(root, "server"),
                          file_glob=os.path.basename(table_path(folder, "title_requests")))
     query.awaitTermination()

@@ -15,6 +15,7 @@ from simrec.functions import (
     tokenize,
 )
 
+# Tag cells made up for the test, malformed ones included on purpose.
 TAG_CASES = [
     ('[{"id":1,"name":"Science Fiction"},{"id":2,"name":"Sci-Fi"}]', ["sciencefiction", "sci-fi"]),
     ("[{'id':1,'name':'Film Noir'}]", ["filmnoir"]),

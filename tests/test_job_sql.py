@@ -1,4 +1,4 @@
-"""Relational jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Relational jobs against the same jobs written as plain SQL, run by DuckDB over the same tables."""
 
 import math
 import os
