@@ -39,6 +39,7 @@ def main(argv=None) -> int:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     jobs = _jobs()
     if args.job == "list":
@@ -47,7 +48,8 @@ def main(argv=None) -> int:
         return 0
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see 'list'")
-    spark = SparkSession.builder.appName(f"simrec-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"simrec-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = jobs[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
