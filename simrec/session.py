@@ -1,6 +1,7 @@
 """Session settings the jobs rely on: the shared work folder and the checkpoint folder.
 
-Jobs write their tables under a work folder taken from the session:
+Jobs write their tables (write-once, in new run folders) under a work folder taken from the
+session:
 
 * ``simrec.workspace`` when set, else
 * ``<spark.checkpoint.dir>/simrec`` -- the shared folder the cluster names for checkpoints.
@@ -53,6 +54,6 @@ def workspace(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, input_dir: str) -> str:
-    """Output folder of one job over one input folder; a rerun replaces its tables."""
+    """Folder of one job over one input folder; each run writes a new run folder inside it."""
     key = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:12]
     return os.path.join(workspace(spark), key, job)
