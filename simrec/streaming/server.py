@@ -95,12 +95,14 @@ def answer_micro_batch(model: Model, paths: StreamPaths):
 
 def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                 available_now: bool = True):
+                 available_now: bool = True, state_partitions: int | None = None):
     """Start serving requests from the Parquet files in the folder ``source`` whose names
     match ``file_glob``.
 
     With ``available_now`` the query processes what is there and stops; otherwise it keeps
-    polling for new files.  Returns the streaming query."""
+    polling for new files.  ``state_partitions`` sets how many partitions the per-request
+    state is split into (default: the session's shuffle partitions); the stream takes it at
+    its first start and keeps it in its checkpoint.  Returns the streaming query."""
     paths = StreamPaths(out_dir)
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -112,7 +114,17 @@ def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    # A streaming query copies the session's settings when it starts, so the setting is
+    # changed only around start() and the caller's session keeps its own value.
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -127,8 +139,12 @@ def _run(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> str:
     root = job_dir(spark, "stream_recommend", folder)
     model = build_model(spark, read_catalog(spark, folder), preset,
                         fresh_dir(os.path.join(root, "models"), f"model_{preset.name}"))
+    # More state partitions than cores only adds per-batch overhead.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     spark.sparkContext.defaultParallelism)
     query = serve_stream(spark, model, folder, os.path.join(root, "server"),
-                         file_glob=os.path.basename(table_path(folder, "title_requests")))
+                         file_glob=os.path.basename(table_path(folder, "title_requests")),
+                         state_partitions=partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
