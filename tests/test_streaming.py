@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from simrec.config import DEPLOYED
@@ -16,7 +17,7 @@ def test_restart_neither_loses_nor_repeats(spark, tiny, scratch_dir):
     log = read_requests(spark, tiny)
     src = os.path.join(scratch_dir, "log")
     # Three arrival files; deliveries of one request may fall in different files.
-    ordered = log.withColumn("part", F.ntile(3).over(__import__("pyspark.sql").sql.Window.orderBy("received_at", "request_id")))
+    ordered = log.withColumn("part", F.ntile(3).over(Window.orderBy("received_at", "request_id")))
     for p in (1, 2, 3):
         ordered.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(os.path.join(src, f"p{p}"))
     inbox = os.path.join(scratch_dir, "inbox")
@@ -28,14 +29,16 @@ def test_restart_neither_loses_nor_repeats(spark, tiny, scratch_dir):
         os.link(os.path.join(src, f"p{p}", part), os.path.join(inbox, f"p{p}.parquet"))
 
     deliver(1)
-    serve_stream(spark, model, inbox, out).awaitTermination()
+    # The first start fixes the state partitioning; restarts keep it from the checkpoint.
+    serve_stream(spark, model, inbox, out, state_partitions=3).awaitTermination()
     first_results, _ = read_outputs(spark, out)
     assert first_results.count() > 0
     deliver(2)
     deliver(3)
-    serve_stream(spark, model, inbox, out, max_files_per_trigger=1).awaitTermination()
+    serve_stream(spark, model, inbox, out, max_files_per_trigger=1, state_partitions=5).awaitTermination()
     serve_stream(spark, model, inbox, out).awaitTermination()  # nothing new: no repeats
     results, errors = read_outputs(spark, out)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     batch = serve.answer(model, log)
     key = ["request_id", "rank", "title", "poster", "link", "score"]
     assert sorted(map(tuple, results.select(*key).collect())) == sorted(map(tuple, batch.results.select(*key).collect()))
