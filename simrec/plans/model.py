@@ -108,7 +108,8 @@ def fit(spark: SparkSession, items: DataFrame, corpus: DataFrame, preset: Preset
 
 
 def build_model(spark: SparkSession, raw: DataFrame, preset: Preset, path: str) -> Model:
-    """Clean a raw catalog, pick the preset's corpus, build soups and fit the model.
+    """Clean a raw catalog, pick the preset's corpus, build soups and fit the model into the
+    new folder ``path`` (an existing table there is an error; see ``sources.tables.fresh_dir``).
 
     The staged preset also writes its intermediate tables (``cleaned`` and ``soups``) next
     to the model, as its step-by-step scripts hand them from one step to the next."""
