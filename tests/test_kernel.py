@@ -86,3 +86,15 @@ def test_seed_subset_and_empty_vectors(spark):
     all_ids = sorted([0, 1] + sorted(set(v.id)))
     assert list(zero.id) == [i for i in all_ids if i != 0][:5]
     assert set(zero.score) == {0.0}
+
+
+def test_block_sizing():
+    from simrec.operators.similarity import _blocks_for
+
+    # Blocks never exceed the size limit ...
+    assert _blocks_for(930_000, 8192, cores=8, symmetric=True) == 114
+    # ... and small catalogs still give every core at least two block pairs.
+    assert _blocks_for(15_174, 8192, cores=8, symmetric=True) == 6
+    assert _blocks_for(15_174, 8192, cores=8, symmetric=False) == 16
+    # Never more blocks than items.
+    assert _blocks_for(2, 8192, cores=64, symmetric=True) == 2
