@@ -54,8 +54,9 @@ def test_neighbour_search_uses_only_the_block_kernel(model):
     assert "FlatMapGroupsInPandas" in text
     assert "ArrowEvalPython" not in text
     # The seed-level de-duplication and the ranking share one exchange on query_id.
-    ranking = text.split("FlatMapGroupsInPandas")[0]
-    assert ranking.count("Exchange hashpartitioning(query_id") <= 1 or ranking.count("REPARTITION_BY_COL") == 1
+    tree = text.split("\n\n")[0]
+    ranking = tree.split("FlatMapGroupsInPandas")[0]
+    assert ranking.count("Exchange") == 1
 
 
 def test_single_seed_has_no_shuffle_of_the_weights(model):
