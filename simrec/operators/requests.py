@@ -125,3 +125,26 @@ def latency_report(log: DataFrame) -> DataFrame:
             F.max(delay_ms).alias("max_delay_ms"),
         )
     )
+
+
+def daily_demand(log: DataFrame, items: DataFrame, ranks: DataFrame, preset: Preset) -> DataFrame:
+    """day, title, seed_id, n_requests, day_share, popularity_rank per day and resolved title.
+
+    Requests are counted once per request id and first reduced to one row per (day, title),
+    so the title lookup and the rank join see one row per distinct pair rather than one per
+    request.  ``ranks`` holds (id, popularity_rank) of the indexed items."""
+    per_request = distinct_requests(log).select(
+        F.to_date("requested_at").alias("day"), "title")
+    counts = per_request.groupBy("day", "title").agg(F.count("*").alias("n_requests"))
+    day_totals = counts.groupBy("day").agg(F.sum("n_requests").alias("_day_total"))
+    keyed = counts.where(F.col("title").isNotNull() & (F.col("title") != "")).select(
+        "day", "title", "n_requests", lookup_key(preset).alias("_key"))
+    idx = title_index(items, preset).select(F.col("title").alias("_key"), F.col("id").alias("seed_id"))
+    return (
+        keyed.join(idx, "_key")
+        .join(day_totals, "day")
+        .join(ranks.select(F.col("id").alias("seed_id"), "popularity_rank"), "seed_id", "left")
+        .select("day", "title", "seed_id", F.col("n_requests").cast("long"),
+                (F.col("n_requests") / F.col("_day_total")).alias("day_share"),
+                "popularity_rank")
+    )

@@ -299,6 +299,13 @@ def near_miss_titles(spark: SparkSession, folder: str) -> DataFrame:
     return rq.near_miss_titles(reqs, items_of(_corpus_rows(spark, folder)), DEPLOYED)
 
 
+def title_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand per resolved title next to its catalog popularity rank."""
+    corpus = _corpus_rows(spark, folder)
+    ranks = cat.top_popular(_cleaned(spark, folder), DEPLOYED.row_cap)
+    return rq.daily_demand(read_requests(spark, folder), items_of(corpus), ranks, DEPLOYED)
+
+
 def request_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request volume, redeliveries and delay percentiles of the request log."""
     return rq.latency_report(read_requests(spark, folder))

@@ -176,3 +176,26 @@ def test_request_latency_report(spark, ref):
         assert got[hour].n_redelivered == int((grp.n > 1).sum())
         delay = (grp["first"] - grp["sent"]).dt.total_seconds() * 1000
         assert got[hour].max_delay_ms == pytest.approx(delay.max(), abs=1e-3)
+
+
+def test_title_popularity_drift(spark, ref):
+    log = pd.read_parquet(os.path.join(ref["folder"], "title_requests.parquet"))
+    first = log.sort_values("received_at").drop_duplicates("request_id")
+    first["day"] = first["requested_at"].dt.tz_convert("UTC").dt.date if first["requested_at"].dt.tz is not None else first["requested_at"].dt.date
+    totals = first.groupby("day").size()
+    items = ref["items"].reset_index()
+    items["_n"] = items.popularity.isna()
+    items["_p"] = items.popularity.fillna(0)
+    order = items.sort_values(["_n", "_p", "id"], ascending=[True, False, True]).id.tolist()
+    rank = {i: r for r, i in enumerate(order, 1)}
+    want = {}
+    for (day, title), grp in first.groupby(["day", "title"]):
+        if title and title in ref["seed_of"]:
+            seed = ref["seed_of"][title]
+            want[(day, title)] = (seed, len(grp), len(grp) / totals[day], rank[seed])
+    got = {(r.day, r.title): (r.seed_id, r.n_requests, r.day_share, r.popularity_rank)
+           for r in jobs.title_popularity_drift(spark, ref["folder"]).collect()}
+    assert set(got) == set(want)
+    for key, (seed, n, share, rk) in want.items():
+        assert got[key][0] == seed and got[key][1] == n and got[key][3] == rk
+        assert got[key][2] == pytest.approx(share)
