@@ -8,9 +8,14 @@ shingles a linked partner may lack, so two linked documents always have a signat
 Frequent shingles are split into classes of bounded size before pairing.  x shingles of a class
 give x - 1 towards the count: if a partner shares no pair of them, it lacks all but one.
 
+Shingles that only copies of the same set hold count as lacking in every other one.  A pair whose
+remaining shingles are too few for the overlap it needs is never formed.
+
 Groups of documents with a common signature are not expanded into all pairs.  A few members of
 each group are compared with the rest, links merge components, and only members of groups that
-still span several components go on, so a large group of copies costs about its size.
+still span several components go on, so a large group of copies costs about its size.  The first
+members compared are those whose shingles are the most frequent ones: the original of a group of
+copies resembles them all, while two copies may differ in twice as many places.
 """
 
 from __future__ import annotations
@@ -31,11 +36,16 @@ PERCENT = 75
 WORDS = 5
 FREQUENT = 32
 FIRST_PIVOTS = 8
-_SIGNATURES = pa.schema([("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32())])
+_SIGNATURES = pa.schema([("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32()),
+                         ("shared", pa.int32()), ("central", pa.float32())])
+
 
+def _prefix_signatures(n: int, level: int, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of one shingle set, comparable with those of sets of the same ``level``, and how
+    many shingles it can share with a set that it meets there.
 
-def _prefix_signatures(n: int, level: int, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Signatures of one shingle set, comparable with those of sets of the same ``level``."""
+    A set that indexes frequent shingles has indexed all of its rare ones.  Two such sets that
+    share a rare shingle meet at that one, so elsewhere only the frequent ones can be common."""
     lacking = n - -(-PERCENT * n // 100) - (n - len(tokens))
     frequent = counts >= FREQUENT
     classes = max(1, (1 << level) >> 4)
@@ -51,7 +61,9 @@ def _prefix_signatures(n: int, level: int, tokens: np.ndarray, counts: np.ndarra
         own = mix(np.sort(tokens[kind == k]))
         i, j = np.triu_indices(len(own), 1)
         out.append(mix(own[i] * np.uint64(3) + own[j] + salt))
-    return np.concatenate(out)
+    common = np.full(sum(map(len, out)), frequent.sum(), dtype=np.int32)
+    common[:len(out[0])] = len(frequent)
+    return np.concatenate(out), common
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +76,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = [_prefix_signatures(n, level, tokens, counts)]
             if 100 * n >= PERCENT << level:
                 own.append(_prefix_signatures(n, level + 1, tokens, counts))
-            own = np.concatenate(own).view(np.int64)
+            own, common = map(np.concatenate, zip(*own))
+            own = own.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own), pa.array(np.full(len(own), doc)),
-                 pa.array(np.full(len(own), n, dtype=np.int32))], schema=_SIGNATURES)
+                 pa.array(np.full(len(own), n, dtype=np.int32)),
+                 pa.array(common),
+                 pa.array(np.full(len(own), np.log(counts).sum() / n, dtype=np.float32))],
+                schema=_SIGNATURES)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -84,7 +100,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame) -> DataFrame | None:
     """id, label of every set with a partner: the smallest id of its component."""
-    members = saved(sets.mapInArrow(_index, "signature long, id long, n int"), "signatures")
+    members = saved(sets.mapInArrow(_index, "signature long, id long, n int, shared int, central float"), "signatures")
     links, labels, pivots = None, None, FIRST_PIVOTS
     while True:
         if labels is None:
@@ -96,11 +112,13 @@ def _links(sets: DataFrame) -> DataFrame | None:
                             "open-groups")
         if open_groups.isEmpty():
             return labels
-        order = Window.partitionBy("signature").orderBy(F.desc("label"), F.desc("id"))
+        first = F.desc("central") if labels is None else F.desc("label")
+        order = Window.partitionBy("signature").orderBy(first, F.desc("id"))
         chosen = open_groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-        listed = chosen.groupBy("signature").agg(F.collect_list(F.struct("id", "label", "n")).alias("pivots"))
-        fits = lambda p: ((p["label"] != F.col("label")) & (100 * F.least(p["n"], F.col("n"))
-                                                          >= PERCENT * F.greatest(p["n"], F.col("n"))))
+        listed = chosen.groupBy("signature").agg(F.collect_list(F.struct("id", "label", "n", "shared")).alias("pivots"))
+        fits = lambda p: ((p["label"] != F.col("label"))
+                          & ((100 + PERCENT) * F.least(p["shared"], F.col("shared"), p["n"], F.col("n"))
+                             >= PERCENT * (p["n"] + F.col("n"))))
         pairs = (
             open_groups.join(listed, "signature")
             .select("id", F.transform(F.filter("pivots", fits), lambda p: p["id"]).alias("others"))
@@ -127,10 +145,13 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     key = ["print1", "print2", "n"]
     first = units.where("n > 0").groupBy(key).agg(F.min("doc_id").alias("id"))
     candidates = units.where("tokens IS NOT NULL AND n > 2")
+    elsewhere = F.size(F.filter("counts", lambda c: c > F.col("copies")))
+    tail = lambda c: F.slice(c, F.size(c) - F.col("shared") + 1, F.col("shared")).alias(c)
     sets = saved(
-        candidates.groupBy(key).agg(F.min("doc_id").alias("doc_id"))
+        candidates.groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .join(candidates, [*key, "doc_id"]).dropDuplicates([*key, "doc_id"])
-        .select(F.col("doc_id").alias("id"), "n", "tokens", "counts"), "distinct-sets")
+        .withColumn("shared", elsewhere).where(100 * F.col("shared") >= PERCENT * F.col("n"))
+        .select(F.col("doc_id").alias("id"), "n", tail("tokens"), tail("counts")), "distinct-sets")
     labels = _links(sets)
     grouped = units.select("doc_id", *key).join(first, key, "left")
     if labels is not None:
