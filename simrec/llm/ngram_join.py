@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simrec.llm.repeats import shared_shingles
+from simrec.llm.repeats import can_share, shared_shingles, similar_pairs
 from simrec.llm.storage import saved
 from simrec.llm.words import mix
 from simrec.operators.graph import connected_components
@@ -86,18 +86,6 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 schema=_SIGNATURES)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough.
-
-    The pairs are small but grow by two shingle lists each, so their number of partitions is set."""
-    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
-    side = [sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"t_{x}"))
-            for x in "ab"]
-    both = F.size(F.array_intersect("t_a", "t_b"))
-    return pairs.join(side[0], "a").join(side[1], "b").where(
-        100 * both >= PERCENT * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
-
-
 def _links(sets: DataFrame) -> DataFrame | None:
     """id, label of every set with a partner: the smallest id of its component."""
     members = saved(sets.mapInArrow(_index, "signature long, id long, n int, shared int, central float"), "signatures")
@@ -116,9 +104,7 @@ def _links(sets: DataFrame) -> DataFrame | None:
         order = Window.partitionBy("signature").orderBy(first, F.desc("id"))
         chosen = open_groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
         listed = chosen.groupBy("signature").agg(F.collect_list(F.struct("id", "label", "n", "shared")).alias("pivots"))
-        fits = lambda p: ((p["label"] != F.col("label"))
-                          & ((100 + PERCENT) * F.least(p["shared"], F.col("shared"), p["n"], F.col("n"))
-                             >= PERCENT * (p["n"] + F.col("n"))))
+        fits = lambda p: (p["label"] != F.col("label")) & can_share(p, PERCENT)
         pairs = (
             open_groups.join(listed, "signature")
             .select("id", F.transform(F.filter("pivots", fits), lambda p: p["id"]).alias("others"))
@@ -127,7 +113,7 @@ def _links(sets: DataFrame) -> DataFrame | None:
             .select("id", F.explode("others").alias("other"))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         )
-        found = saved(_similar(pairs, sets), "links")
+        found = saved(similar_pairs(pairs, sets, PERCENT), "links")
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("group_id", "label")
         members = open_groups.join(chosen.select("signature", "id"), ["signature", "id"], "left_anti").drop("label")

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.words import (
@@ -39,17 +39,19 @@ def text_buckets(docs: DataFrame, column: str = "text", bucket_bytes: int = BUCK
                -(-total // bucket_bytes))
 
 
-def unit_shingles(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def unit_shingles(data: np.ndarray, bounds: np.ndarray, width: int,
+                  short: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Unit and 48-bit hash of each unit's distinct ``width``-word shingles, sorted by both.
 
-    A unit with fewer words has its whole word sequence as its one shingle; without words, none."""
+    A unit with fewer words has its whole word sequence as its one shingle, or none without
+    ``short``; a unit without words has none."""
     starts, ends, at = word_spans(data, bounds)
     words = word_hashes(data, starts, ends, lower=True)
     first, unit = windows(at, width)
-    short = np.flatnonzero((np.diff(at) > 0) & (np.diff(at) < width))
-    begin = np.concatenate([first, at[short]])
-    end = np.concatenate([first + width, at[short + 1]])
-    unit = np.concatenate([unit, short]).astype(np.uint64)
+    few = np.flatnonzero((np.diff(at) > 0) & (np.diff(at) < width)) if short else np.empty(0, np.int64)
+    begin = np.concatenate([first, at[few]])
+    end = np.concatenate([first + width, at[few + 1]])
+    unit = np.concatenate([unit, few]).astype(np.uint64)
     token = range_hashes(words, begin, end) >> (np.uint64(64) - _TOKEN_BITS)
     order = np.argsort((unit << np.uint64(43)) | (token >> np.uint64(5)), kind="stable")
     unit, token = unit[order].astype(np.int64), token[order]
@@ -69,7 +71,7 @@ def _pack(width: int, buckets: int, by_line: bool) -> Callable:
                 part = np.zeros(end - first, dtype=np.int64)
                 if by_line:
                     bounds, text, part = line_bounds(data, bounds)
-                unit, token = unit_shingles(data, bounds, width)
+                unit, token = unit_shingles(data, bounds, width, short=not by_line)
                 n = np.bincount(unit, minlength=len(text))
                 at = np.concatenate([[0], np.cumsum(n)])
                 prints = []
@@ -153,8 +155,8 @@ def _gather(share: int) -> Callable:
 def shared_shingles(docs: DataFrame, width: int = 5, percent: int = 75, by_line: bool = False) -> DataFrame:
     """doc_id, part, n, print1, print2, tokens, counts of every text (or line) of ``docs``.
 
-    ``docs`` has doc_id and text.  ``part`` is the line number (0 for whole texts), ``n`` the
-    number of distinct shingles and the prints identify the set.  ``tokens`` holds, rarest first,
+    ``docs`` has doc_id and text.  ``part`` is the line number (0 for whole texts; lines of fewer
+    than ``width`` words have no shingles), ``n`` the number of distinct shingles and the prints identify the set.  ``tokens`` holds, rarest first,
     the shingles that also occur elsewhere, ``counts`` in how many units; both are null when under
     ``percent`` of the unit's shingles do, as no other unit can then be that similar."""
     buckets = text_buckets(docs)
@@ -162,3 +164,23 @@ def shared_shingles(docs: DataFrame, width: int = 5, percent: int = 75, by_line:
         _pack(width, buckets, by_line), _PACKED_DDL)
     counted = packed.groupBy("bucket").applyInArrow(_count, _PACKED_DDL)
     return counted.groupBy("slice").applyInArrow(_gather(percent), _UNITS_DDL)
+
+
+def can_share(other: Column, percent: int = 75) -> Column:
+    """Whether a set's ``n`` and ``shared`` columns and those of ``other`` allow the similarity.
+
+    ``shared`` bounds how many of a set's shingles the two can have in common."""
+    return ((100 + percent) * F.least(other["shared"], F.col("shared"), other["n"], F.col("n"))
+            >= percent * (other["n"] + F.col("n")))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = 75) -> DataFrame:
+    """The pairs (a, b) whose shingle sets (id, n, tokens) have the Jaccard similarity.
+
+    The pairs are small but grow by two shingle lists each, so their number of partitions is set."""
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
+    side = [sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"t_{x}"))
+            for x in "ab"]
+    both = F.size(F.array_intersect("t_a", "t_b"))
+    return pairs.join(side[0], "a").join(side[1], "b").where(
+        100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
