@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from simrec.llm.repeats import can_share, shared_shingles, similar_pairs
 from simrec.llm.storage import saved
@@ -83,7 +84,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("matched") | (F.struct("doc_id", "part") > F.col("place"))).select("doc_id", "part")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cut_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     kept = []
     for value, parts in zip(text, removed):

@@ -21,15 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.storage import saved
-from simrec.llm.words import line_bounds, range_hashes, text_slices, windows, word_hashes, word_spans, _VALUE
+from simrec.llm.words import (
+    BYTE_VALUES, line_bounds, range_hashes, text_slices, windows, word_hashes, word_spans,
+)
 
 ORDER = 5
 BITS = 5
 LEAST_WORDS = 10
 REPEAT_PERCENT = 20
 #: Band half-widths in bits per character: at least the first, else so many quartile ranges.
-LEAST_BAND = 0.5
-BAND_RANGES = 4.0
+LEAST_BAND = 0.2
+BAND_RANGES = 5.0
 #: Languages with fewer scored documents use the band of all documents.
 LEAST_DOCUMENTS = 200
 SYMBOLS = b"#*$%&|<>"
@@ -173,7 +175,7 @@ def rule_counts(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     stop = lines[1:].copy()
     stop[(stop > lines[:-1]) & (data[np.maximum(stop, 1) - 1] == 10 if len(data) else False)] -= 1
     worded = np.flatnonzero(np.diff(np.searchsorted(starts, lines)) > 0)
-    _, later = _repeats(text[worded], range_hashes(_VALUE[data], lines[worded], stop[worded]))
+    _, later = _repeats(text[worded], range_hashes(BYTE_VALUES[data], lines[worded], stop[worded]))
     first, unit = windows(at, 5)
     words = word_hashes(data, starts, ends)
     count, _ = _repeats(unit, range_hashes(words, first, first + 5))
@@ -253,6 +255,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
     _, score, kept = judge_documents(docs)
-
     judged = docs.select(F.struct(*docs.columns).alias("row"), "lang", score.alias("s")).select("row", "lang", "s.*")
     return judged.where(kept).select("row.*")

@@ -28,9 +28,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTE = np.arange(256, dtype=np.uint8)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
-_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
-_LOWER_VALUE = _VALUE.copy()
-_LOWER_VALUE[65:91] = _VALUE[97:123]
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
+_LOWER_VALUES = BYTE_VALUES.copy()
+_LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -101,7 +101,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 lower: bool = False) -> np.ndarray:
     """64-bit hash of each word; ``lower`` hashes A-Z as a-z."""
-    return range_hashes((_LOWER_VALUE if lower else _VALUE)[data], starts, ends)
+    return range_hashes((_LOWER_VALUES if lower else BYTE_VALUES)[data], starts, ends)
 
 
 def windows(counts_at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
