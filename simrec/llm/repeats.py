@@ -22,9 +22,9 @@ from simrec.llm.words import (
 
 BUCKET_BYTES = 16 << 20
 _TOKEN_BITS = np.uint64(48)
-_PACKED = pa.schema([("bucket", pa.int64()), ("slice", pa.int64()), ("units", pa.binary()),
+PACKED = pa.schema([("bucket", pa.int64()), ("slice", pa.int64()), ("units", pa.binary()),
                      ("low", pa.binary()), ("high", pa.binary()), ("counts", pa.binary())])
-_PACKED_DDL = "bucket long, slice long, units binary, low binary, high binary, counts binary"
+PACKED_DDL = "bucket long, slice long, units binary, low binary, high binary, counts binary"
 _UNITS_DDL = ("doc_id long, part int, n int, print1 long, print2 long, "
               "tokens array<long>, counts array<int>")
 _UNITS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()),
@@ -60,6 +60,22 @@ def unit_shingles(data: np.ndarray, bounds: np.ndarray, width: int,
     return unit[new], token[new]
 
 
+def pack_tokens(number: int, about: np.ndarray, unit: np.ndarray, token: np.ndarray,
+                buckets: int) -> pa.RecordBatch:
+    """A slice's tokens (48 bits, with ascending units) by bucket, and ``about`` for its own group."""
+    rows = [(-number, number, about.astype(np.int64).tobytes(), None, None, None)]
+    bucket = (token % np.uint64(buckets)).astype(np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    unit, token, bucket = unit[order].astype(np.uint32), token[order], bucket[order]
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    low, high = token.astype(np.uint32), (token >> np.uint64(32)).astype(np.uint16)
+    for b in np.flatnonzero(np.diff(cuts)):
+        i, j = cuts[b], cuts[b + 1]
+        step = np.diff(unit[i:j], prepend=np.uint32(0))
+        rows.append((int(b), number, step.tobytes(), low[i:j].tobytes(), high[i:j].tobytes(), None))
+    return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), PACKED)], schema=PACKED)
+
+
 def _pack(width: int, buckets: int, by_line: bool) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -80,23 +96,11 @@ def _pack(width: int, buckets: int, by_line: bool) -> Callable:
                     np.cumsum(mix(token + np.uint64(salt << 50)), out=total[1:])
                     prints.append((total[at[1:]] - total[at[:-1]]).view(np.int64))
                 about = np.stack([ids[first:end][text], part, n, *prints])
-                rows = [(-number, number, about.astype(np.int64).tobytes(), None, None, None)]
-                bucket = (token % np.uint64(buckets)).astype(np.uint32)
-                order = np.argsort(bucket, kind="stable")
-                unit, token, bucket = unit[order].astype(np.uint32), token[order], bucket[order]
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                low, high = token.astype(np.uint32), (token >> np.uint64(32)).astype(np.uint16)
-                for b in np.flatnonzero(np.diff(cuts)):
-                    i, j = cuts[b], cuts[b + 1]
-                    step = np.diff(unit[i:j], prepend=np.uint32(0))
-                    rows.append((int(b), number, step.tobytes(), low[i:j].tobytes(),
-                                 high[i:j].tobytes(), None))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t.type) for c, t in zip(zip(*rows), _PACKED)], schema=_PACKED)
+                yield pack_tokens(number, about, unit, token, buckets)
     return pack
 
 
-def _count(table: pa.Table) -> pa.Table:
+def count_repeats(table: pa.Table) -> pa.Table:
     """Keep the shingles of a bucket that two or more units have, with their number of units."""
     if table["bucket"][0].as_py() < 0:
         return table
@@ -119,7 +123,7 @@ def _count(table: pa.Table) -> pa.Table:
             rows.append((0, number, unit.tobytes(), token[here][keep].tobytes(), None,
                          count[here][keep].tobytes()))
     return pa.Table.from_arrays(
-        [pa.array([r[i] for r in rows], t.type) for i, t in enumerate(_PACKED)], schema=_PACKED)
+        [pa.array([r[i] for r in rows], t.type) for i, t in enumerate(PACKED)], schema=PACKED)
 
 
 def _gather(share: int) -> Callable:
@@ -161,8 +165,8 @@ def shared_shingles(docs: DataFrame, width: int = 5, percent: int = 75, by_line:
     ``percent`` of the unit's shingles do, as no other unit can then be that similar."""
     buckets = text_buckets(docs)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _pack(width, buckets, by_line), _PACKED_DDL)
-    counted = packed.groupBy("bucket").applyInArrow(_count, _PACKED_DDL)
+        _pack(width, buckets, by_line), PACKED_DDL)
+    counted = packed.groupBy("bucket").applyInArrow(count_repeats, PACKED_DDL)
     return counted.groupBy("slice").applyInArrow(_gather(percent), _UNITS_DDL)
 
 
