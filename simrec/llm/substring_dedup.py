@@ -2,7 +2,7 @@
 
 A passage is repeated when a window of 20 consecutive words also starts earlier.  One automaton over the
 corpus could not be built or broadcast, so the reference text is cut into shards that hold everything a
-passage has to be compared with.  Among the ten-word runs of each window the one with the least hash is
+passage has to be compared with.  Among the six-word runs of each window the one with the least hash is
 its anchor; equal windows have equal anchors.  Passages whose anchor occurs once are dropped, the others
 meet by anchor.  There they stream past in document order: each is first matched against the suffix
 automaton of the earlier ones, which gives the spans of at least 20 words, and then added to it.
@@ -26,7 +26,7 @@ from simrec.llm.repeats import PACKED, PACKED_DDL, count_repeats, pack_tokens, t
 from simrec.llm.words import range_hashes, text_slices, windows, word_hashes, word_spans
 
 WINDOW = 20
-ANCHOR = 10
+ANCHOR = 6
 #: Anchors with more occurrences are dealt out by window.
 COMMON = 2_000
 _PLACE_BITS = np.uint64(26)
@@ -46,7 +46,7 @@ def anchored_runs(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     place = np.arange(len(words) - ANCHOR + 1)
     anchors = range_hashes(words, place, place + ANCHOR)
     low = (anchors >> _PLACE_BITS << _PLACE_BITS) | place.astype(np.uint64)
-    for step in (1, 2, 4, 3):
+    for step in (1, 2, 4, WINDOW - ANCHOR - 7):
         low = np.minimum(low[:-step], low[step:])
     chosen = (low[first] & np.uint64((1 << 26) - 1)).astype(np.int64)
     new = np.flatnonzero(np.diff(chosen, prepend=-1) | np.diff(unit, prepend=-1))
