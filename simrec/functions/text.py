@@ -24,7 +24,7 @@ from simrec.config import (
 )
 
 _TAG_SCHEMA = "array<struct<name:variant>>"
-_JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
@@ -48,8 +48,14 @@ def _bracketed(c: Column) -> Column:
 
 
 def decode_tag_cell(c) -> Column:
-    """The cell decoded as an array of records with a variant ``name``, or null."""
-    return F.from_json(_col(c), _TAG_SCHEMA, _JSON_OPTIONS)
+    """The cell decoded as an array of records with a variant ``name``, or null.
+
+    The decoder stops at the end of a value, so text after the array would pass unseen.  As a field
+    and as the only element of an outer array the cell must fill its place entirely."""
+    c = _col(c)
+    field = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), f"struct<a:{_TAG_SCHEMA}>", _JSON_OPTIONS)
+    outer = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{_TAG_SCHEMA}>", _JSON_OPTIONS)
+    return F.when(F.size(outer) == 1, field["a"])
 
 
 def tags_from_records(c, records) -> Column:
@@ -85,7 +91,7 @@ def parse_tag_cell(c) -> Column:
 def tag_cell_is_empty_array(c) -> Column:
     """True when the cell is a well-formed JSON array with no elements, such as ``[]`` or ``[ ]``."""
     c = _col(c)
-    records = F.from_json(c, _TAG_SCHEMA, _JSON_OPTIONS)
+    records = decode_tag_cell(c)
     return F.coalesce(_bracketed(c) & records.isNotNull() & (F.size(records) == 0), F.lit(False))
 
 

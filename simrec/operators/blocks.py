@@ -4,7 +4,7 @@ Spark partitions the all-pairs work into block pairs (see ``simrec.operators.sim
 each ``applyInPandas`` call receives the sparse entries of two blocks and computes their exact
 dot products.  Terms that are dense in the block pair go through one matrix product; the rest
 are joined term by term and scattered with ``bincount``.  Only the rows a caller asked for
-leave the task: the near-top-k per seed, every pair above a threshold, or every pair sharing a
+leave the task: the near-top-k per seed, or every pair sharing a
 term.  Scores leave unrounded; rounding and final ranking happen in Spark.
 """
 
@@ -93,10 +93,32 @@ def _top_k_rows(S, l_ids, r_ids, k):
         cand = (S >= (kth - ROUNDING_MARGIN)[:, None]) & (S > 0)
     else:
         cand = S > 0
+    for row in np.flatnonzero(cand.sum(axis=1) > 2 * k):
+        cand[row] = _without_late_ties(S[row], cand[row], k)
     rows, cols = np.nonzero(cand)
     return l_ids[rows], r_ids[cols], S[rows, cols]
 
 
+def _without_late_ties(scores, cand, k):
+    """Drop candidates that k others with smaller ids equal or beat; columns ascend by id.
+
+    Rounding keeps that order, so none of them can be among the k best."""
+    cols = np.flatnonzero(cand)
+    values = scores[cols]
+    kept, best, at = list(range(k)), sorted(values[:k]), k
+    while at < len(values):
+        better = np.flatnonzero(values[at:] > best[0])
+        if not len(better):
+            break
+        at += int(better[0])
+        kept.append(at)
+        best = sorted([*best[1:], values[at]])
+        at += 1
+    out = np.zeros_like(cand)
+    out[cols[kept]] = True
+    return out
+
+
 def _exclude_self(S, l_ids, r_ids):
     pos = np.searchsorted(r_ids, l_ids)
     pos = np.minimum(pos, len(r_ids) - 1)
@@ -104,7 +126,7 @@ def _exclude_self(S, l_ids, r_ids):
     S[np.nonzero(hit)[0], pos[hit]] = -1.0
 
 
-def block_pair_kernel(mode: str, k: int = 10, threshold: float = 0.0, symmetric: bool = False,
+def block_pair_kernel(mode: str, k: int = 10, symmetric: bool = False,
                       dense_fraction: float = 0.01):
     """Build the ``applyInPandas`` function for one block pair.
 
@@ -113,8 +135,7 @@ def block_pair_kernel(mode: str, k: int = 10, threshold: float = 0.0, symmetric:
     seeds and rows of block g2 the items, and when g1 != g2 the pair is also answered in the
     other direction, so each unordered block pair is scored once.
 
-    mode: "topk" (near-top-k positive scores per seed), "threshold" (pairs id_a < id_b scoring
-    at least ``threshold``) or "shared" (every pair sharing a term)."""
+    mode: "topk" (near-top-k positive scores per seed) or "shared" (every pair sharing a term)."""
 
     def run(key, pdf):
         g1, g2 = int(key[0]), int(key[1])
@@ -157,11 +178,6 @@ def block_pair_kernel(mode: str, k: int = 10, threshold: float = 0.0, symmetric:
                 # union over tiles still holds every seed's true top k.
                 out.append(_top_k_rows(S.T, r_ids, t_ids, k))
             return out
-        if mode == "threshold":
-            rows, cols = np.nonzero(S >= threshold - ROUNDING_MARGIN)
-            a, b = t_ids[rows], r_ids[cols]
-            keep = a < b if same_block else np.ones(len(a), dtype=bool)
-            return [(np.minimum(a, b)[keep], np.maximum(a, b)[keep], S[rows, cols][keep])]
         if mode == "shared":
             rows, cols = np.nonzero(S > 0)
             out = [(t_ids[rows], r_ids[cols], S[rows, cols])]

@@ -6,12 +6,12 @@ position in the original dump and decides which of several lines with one id is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.config import CATALOG_COLUMNS, NA_MARKERS, TEXT_COLUMNS
 from simrec.functions import missing_to_null, nan_to_null
-from simrec.session import checkpoint_dir
+from simrec.operators.ordering import running_total
 
 
 def apply_na_markers(raw: DataFrame, markers=NA_MARKERS) -> DataFrame:
@@ -99,54 +99,17 @@ def popularity_order():
     return [F.col("popularity").desc_nulls_last(), F.col("id").asc()]
 
 
-# Above this many rows (n times the number of input partitions) the single merge task of an
-# ordered limit gets too big, and the ranking switches to a range-partitioned sort.
-MERGE_ROWS_LIMIT = 10_000_000
-
-
-def _top_by_limit(narrow: DataFrame, n: int) -> DataFrame:
-    top = narrow.orderBy(*popularity_order()).limit(n)
-    # The window below sees at most n rows: the limit has already bounded it.
-    rank = F.row_number().over(Window.orderBy(*popularity_order()))
-    return top.select(rank.cast("int").alias("popularity_rank"), "id", "popularity")
-
-
-def _top_by_range(narrow: DataFrame, n: int) -> DataFrame:
-    """Exact ranking by a range-partitioned sort: partitions hold consecutive key ranges, so
-    a rank is the row count of all earlier partitions plus the position inside its own.
-    Only one count per partition reaches the driver."""
-    spark = narrow.sparkSession
-    checkpoint_dir(spark)
-    ordered = narrow.repartitionByRange(*popularity_order()).sortWithinPartitions(*popularity_order())
-    parts = ordered.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    counts = sorted(tuple(r) for r in parts.groupBy("_part").agg(F.count("*")).collect())
-    offsets, total = [], 0
-    for part, count in counts:
-        if total >= n:
-            break
-        offsets.append((part, total))
-        total += count
-    if not offsets:
-        return spark.createDataFrame([], "popularity_rank int, id bigint, popularity double")
-    start = spark.createDataFrame(offsets, "_part int, _offset bigint")
-    position = F.row_number().over(Window.partitionBy("_part").orderBy(*popularity_order()))
-    return (
-        parts.join(F.broadcast(start), "_part")
-        .select((F.col("_offset") + position).cast("int").alias("popularity_rank"), "id", "popularity")
-        .where(F.col("popularity_rank") <= n)
-    )
-
-
-def top_popular(cleaned: DataFrame, n: int, merge_rows_limit: int = MERGE_ROWS_LIMIT) -> DataFrame:
-    """The n most popular cleaned movies with a consecutive popularity_rank from 1.
+def top_popular(cleaned: DataFrame, n: int | None) -> DataFrame:
+    """The n most popular cleaned movies (all when n is None) with a popularity_rank from 1.
 
-    Only the narrow (id, popularity) projection is ranked.  A small enough input uses an
-    ordered limit (a per-partition top-n and one merge); a larger one a range-partitioned
-    sort, so no task ever merges more than ``merge_rows_limit`` rows."""
+    Only the narrow (id, popularity) rows are ranked, by a range-partitioned sort, so no task
+    merges the best rows of all others.  The rank is computed when this is called: pass a written
+    table, as a catalog still to be cleaned would be cleaned for it."""
     narrow = cleaned.select("id", nan_to_null("popularity").alias("popularity"))
-    if n * narrow.rdd.getNumPartitions() <= merge_rows_limit:
-        return _top_by_limit(narrow, n)
-    return _top_by_range(narrow, n)
+    ranked = running_total(narrow, popularity_order(), name="position")
+    if n is not None:
+        ranked = ranked.where(F.col("position") < n)
+    return ranked.select((F.col("position") + 1).cast("int").alias("popularity_rank"), "id", "popularity")
 
 
 def cap_by_popularity(cleaned: DataFrame, n: int | None) -> DataFrame:

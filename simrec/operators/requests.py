@@ -110,12 +110,12 @@ def near_miss_titles(requests: DataFrame, items: DataFrame, preset: Preset) -> D
 
 
 def latency_report(log: DataFrame) -> DataFrame:
-    """Per hour of day of sending (session time zone): requests, deliveries, repeated deliveries and the
+    """Per hour of day of sending (UTC): requests, deliveries, repeated deliveries and the
     50th, 95th and 100th percentile of the delay from sending to first arrival (ms)."""
     per_request = distinct_requests(log)
     delay_ms = F.col("delay_us") / F.lit(1000.0)
     return (
-        per_request.groupBy(F.hour("requested_at").alias("hour"))
+        per_request.groupBy(F.pmod(F.floor(F.unix_seconds("requested_at") / 3600), F.lit(24)).cast("int").alias("hour"))
         .agg(
             F.count("*").alias("n_requests"),
             F.sum("n_deliveries").cast("long").alias("n_deliveries"),
@@ -134,7 +134,7 @@ def daily_demand(log: DataFrame, items: DataFrame, ranks: DataFrame, preset: Pre
     so the title lookup and the rank join see one row per distinct pair rather than one per
     request.  ``ranks`` holds (id, popularity_rank) of the indexed items."""
     per_request = distinct_requests(log).select(
-        F.to_date("requested_at").alias("day"), "title")  # day in the session time zone
+        F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int")).alias("day"), "title")
     counts = per_request.groupBy("day", "title").agg(F.count("*").alias("n_requests"))
     day_totals = counts.groupBy("day").agg(F.sum("n_requests").alias("_day_total"))
     keyed = counts.where(F.col("title").isNotNull() & (F.col("title") != "")).select(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from simrec.operators import blocks
-from simrec.operators.blocks import OUTPUT_SCHEMA, block_pair_kernel
+from simrec.operators.blocks import OUTPUT_SCHEMA, ROUNDING_MARGIN, block_pair_kernel
 
 # The kernel needs only NumPy and pandas, so it travels with each task by value and the
 # executors do not need this package installed.
@@ -90,7 +90,7 @@ def _cross_groups(seed_vectors: DataFrame, n_seed_blocks: int, item_vectors: Dat
     return left.unionByName(right)
 
 
-def block_pair_scores(weights: DataFrame, mode: str, k: int = 10, threshold: float = 0.0,
+def block_pair_scores(weights: DataFrame, mode: str, k: int = 10,
                       seeds: DataFrame | None = None, n_items: int | None = None,
                       n_seeds: int | None = None, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Unrounded (query_id, id, score) rows from the block-pair kernel.
@@ -105,7 +105,7 @@ def block_pair_scores(weights: DataFrame, mode: str, k: int = 10, threshold: flo
     if seeds is None:
         nb = _blocks_for(n_items, block_size, cores, symmetric=True)
         groups = _symmetric_groups(v, nb)
-        kernel = block_pair_kernel(mode, k=k, threshold=threshold, symmetric=True)
+        kernel = block_pair_kernel(mode, k=k, symmetric=True)
     else:
         seed_v = v.join(seeds.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")
         if n_seeds is None:
@@ -113,7 +113,7 @@ def block_pair_scores(weights: DataFrame, mode: str, k: int = 10, threshold: flo
         n_seed_blocks = _blocks_for(n_seeds, block_size)
         groups = _cross_groups(seed_v, n_seed_blocks, v,
                                _blocks_for(n_items, block_size, math.ceil(cores / n_seed_blocks)))
-        kernel = block_pair_kernel(mode, k=k, threshold=threshold, symmetric=False)
+        kernel = block_pair_kernel(mode, k=k, symmetric=False)
     return groups.groupBy("g1", "g2").applyInPandas(kernel, OUTPUT_SCHEMA)
 
 
@@ -215,14 +215,28 @@ def shared_term_scores(weights: DataFrame, seeds: DataFrame, n_items: int | None
     return raw.select("query_id", "id", F.round("score", 6).alias("score"))
 
 
-def pairs_above(weights: DataFrame, threshold: float, n_items: int | None = None,
-                block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """id_a < id_b, score: every unordered pair whose rounded score is at least ``threshold``."""
-    raw = block_pair_scores(weights, "threshold", threshold=threshold, n_items=n_items,
-                            block_size=block_size)
+def pairs_above(weights: DataFrame, threshold: float) -> DataFrame:
+    """id_a < id_b, score: every unordered pair whose rounded score is at least ``threshold``.
+
+    Terms are ordered from rare to common.  Each vector indexes its first terms, until the length of
+    the rest is below the threshold: two vectors that share only such rests can't reach it.  Items that
+    meet at an indexed term are then scored exactly."""
+    least = threshold - ROUNDING_MARGIN
+    common = weights.groupBy("term_id").agg(F.count("*").alias("df"))
+    from_common = Window.partitionBy("id").orderBy(F.desc("df"), "term_id").rowsBetween(Window.unboundedPreceding, 0)
+    indexed = (
+        weights.join(common, "term_id")
+        .withColumn("rest", F.sum(F.col("weight") * F.col("weight")).over(from_common))
+        .where(F.col("rest") >= least * least).select("term_id", "id")
+    )
+    pairs = (
+        indexed.withColumnRenamed("id", "id_a").join(indexed.withColumnRenamed("id", "id_b"), "term_id")
+        .where("id_a < id_b").select("id_a", "id_b").distinct()
+    )
+    side = lambda x: weights.select(F.col("id").alias(f"id_{x}"), "term_id", F.col("weight").alias(f"w_{x}"))
     return (
-        raw.select(F.col("query_id").alias("id_a"), F.col("id").alias("id_b"),
-                   F.round("score", 6).alias("score"))
+        pairs.join(side("a"), "id_a").join(side("b"), ["id_b", "term_id"])
+        .groupBy("id_a", "id_b").agg(F.round(F.sum(F.col("w_a") * F.col("w_b")), 6).alias("score"))
         .where(F.col("score") >= F.lit(threshold))
     )
 

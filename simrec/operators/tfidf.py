@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from simrec.config import ENGLISH_STOP_WORDS
 from simrec.functions import remove_stop_words, tokenize
+from simrec.operators.ordering import running_total
 
 
 class EmptyVocabularyError(ValueError):
@@ -58,9 +59,10 @@ def term_stats(tf: DataFrame) -> DataFrame:
 def vocabulary(stats: DataFrame, max_features: int, n_items: int) -> DataFrame:
     """The capped vocabulary: term, term_id (code-point order), cf, df, idf.
 
-    The ordered limit keeps at most ``max_features`` rows, so the numbering window below and
-    every later broadcast of the vocabulary are bounded by the cap."""
-    kept = stats.orderBy(F.col("cf").desc(), F.col("term").asc()).limit(max_features)
+    Terms are ranked by a range-partitioned sort.  At most ``max_features`` rows remain, which bounds
+    the numbering window below and every later broadcast of the vocabulary."""
+    ranked = running_total(stats, [F.col("cf").desc(), F.col("term").asc()], name="position")
+    kept = ranked.where(F.col("position") < max_features)
     term_id = F.row_number().over(Window.orderBy("term")) - 1
     idf = F.log((F.lit(1.0) + F.lit(float(n_items))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     return kept.select(

@@ -53,8 +53,13 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cat.clean_catalog(read_catalog(spark, folder))
 
 
+def _written_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned catalog, written once for the jobs that read it several times."""
+    return write_and_read(_cleaned(spark, folder), _out(spark, folder, "cleaned_catalog", "cleaned"))
+
+
 def _corpus_rows(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> DataFrame:
-    return deployed_corpus(_cleaned(spark, folder), preset)
+    return deployed_corpus(_written_cleaned(spark, folder), preset)
 
 
 def _deployed_soups(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +102,7 @@ def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_popular(spark: SparkSession, folder: str, n: int = DEPLOYED.row_cap) -> DataFrame:
     """The n most popular cleaned movies with their popularity rank."""
-    return cat.top_popular(_cleaned(spark, folder), n)
+    return cat.top_popular(_written_cleaned(spark, folder), n)
 
 
 def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,10 +305,10 @@ def near_miss_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily demand per resolved title next to its catalog popularity rank."""
-    corpus = _corpus_rows(spark, folder)
-    ranks = cat.top_popular(_cleaned(spark, folder), DEPLOYED.row_cap)
-    return rq.daily_demand(read_requests(spark, folder), items_of(corpus), ranks, DEPLOYED)
+    """Daily demand per catalog title next to its popularity rank, titles beyond the cap included."""
+    cleaned = _written_cleaned(spark, folder)
+    ranks = cat.top_popular(cleaned, None)
+    return rq.daily_demand(read_requests(spark, folder), items_of(cleaned), ranks, DEPLOYED)
 
 
 def request_latency_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,9 +318,9 @@ def request_latency_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Requests the deployed recommender rejects, with their error text."""
-    m = _model(spark, folder, "request_errors", DEPLOYED)
+    items = items_of(_corpus_rows(spark, folder))
     reqs = rq.one_per_request(read_requests(spark, folder))
-    resolved = rq.resolve(reqs, rq.title_index(m.items, DEPLOYED), DEPLOYED)
+    resolved = rq.resolve(reqs, rq.title_index(items, DEPLOYED), DEPLOYED)
     return rq.request_errors(resolved, DEPLOYED)
 
 
@@ -397,8 +402,8 @@ def recommend_batch_staged(spark: SparkSession, folder: str) -> DataFrame:
 
 def results_json(spark: SparkSession, folder: str) -> DataFrame:
     """The endpoint's JSON response body per request; written as JSON lines."""
-    ans = _batch(spark, folder, "results_json", DEPLOYED)
-    bodies = serve.response_bodies(ans)
+    model = _model(spark, folder, "results_json", DEPLOYED)
+    bodies = serve.response_bodies(serve.answer(model, read_requests(spark, folder)))
     path = _out(spark, folder, "results_json", "responses")
     bodies.write.mode("errorifexists").json(path)
     return spark.read.schema("request_id long, body string").json(path)
@@ -474,14 +479,14 @@ def neighbour_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of deployed items whose vectors are practically identical (score >= 0.99)."""
     m = _model(spark, folder, "near_duplicate_pairs", DEPLOYED)
-    return sim.pairs_above(m.weights, NEAR_DUPLICATE_THRESHOLD, n_items=m.items.count())
+    return sim.pairs_above(m.weights, NEAR_DUPLICATE_THRESHOLD)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of deployed items linked transitively by near-identical vectors."""
     m = _model(spark, folder, "near_duplicate_groups", DEPLOYED)
     pairs = write_and_read(
-        sim.pairs_above(m.weights, NEAR_DUPLICATE_THRESHOLD, n_items=m.items.count()),
+        sim.pairs_above(m.weights, NEAR_DUPLICATE_THRESHOLD),
         _out(spark, folder, "near_duplicate_groups", "pairs"))
     comp = graph.connected_components(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
     size = comp.groupBy("group_id").agg(F.count("*").alias("group_size"))

@@ -111,11 +111,10 @@ def build_model(spark: SparkSession, raw: DataFrame, preset: Preset, path: str)
     """Clean a raw catalog, pick the preset's corpus, build soups and fit the model into the
     new folder ``path`` (an existing table there is an error; see ``sources.tables.fresh_dir``).
 
-    The staged preset also writes its intermediate tables (``cleaned`` and ``soups``) next
-    to the model, as its step-by-step scripts hand them from one step to the next."""
-    cleaned = cat.clean_catalog(raw)
+    The cleaned catalog is written next to the model, so the raw one is cleaned once; the staged
+    preset also writes its ``soups``."""
+    cleaned = write_and_read(cat.clean_catalog(raw), os.path.join(path, "cleaned"))
     if preset.row_cap is None:
-        cleaned = write_and_read(cleaned, os.path.join(path, "cleaned"))
         soups = write_and_read(sp.soup_table(cleaned, preset.soup_order), os.path.join(path, "soups"))
         items = items_of(cleaned)
         corpus = soups.select("id", "soup")

@@ -8,6 +8,8 @@ numeric columns are cast with ``try_cast`` so a stray value becomes null instead
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "lineSep": "\n"}
 _READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": "", "nullValue": _NULL_SENTINEL}
 
 REQUIRED_COLUMNS = ("id", "title", "overview", "genres", "keywords", "popularity", "poster_path")
+STAGED_COLUMNS = (*REQUIRED_COLUMNS, "original_language")
 
 
 class MissingColumnError(ValueError):
@@ -48,8 +51,7 @@ def write_catalog_csv(df: DataFrame, path: str, files: int | None = None) -> Non
 def _file_order_row_ord(df: DataFrame) -> DataFrame:
     """row_ord from file order when a dump has no such column: files in path order, lines
     in order within each file.  The per-file start table has one row per file."""
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_pos", F.monotonically_increasing_id())
+    tagged = df.withColumn("_pos", F.monotonically_increasing_id())
     starts = tagged.groupBy("_file").agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
     offsets = starts.select(
         "_file", "_start",
@@ -60,17 +62,36 @@ def _file_order_row_ord(df: DataFrame) -> DataFrame:
             .drop("_file", "_pos", "_start", "_base"))
 
 
+def _by_header(spark: SparkSession, path: str, required: tuple[str, ...]) -> DataFrame:
+    """Every CSV file under ``path`` with its cells bound by its own header, and its path as _file.
+
+    One read takes its column order from one file, so files are read in groups of equal headers."""
+    reader = spark.read.options(**_READ_OPTIONS).option("inferSchema", "false")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.option("pathGlobFilter", "*.csv").text(path).inputFiles()):
+        groups.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    for header, files in groups.items():
+        missing = [c for c in required if c not in header]
+        if missing:
+            raise MissingColumnError(f"CSV dump {files[0]} lacks columns: {', '.join(missing)}")
+    numbered = all("row_ord" in header for header in groups)
+    tables = []
+    for header, files in groups.items():
+        names = [c for c in CATALOG_COLUMNS if c in header and (numbered or c != "row_ord")]
+        tables.append(reader.csv(files).select(*names, F.col("_metadata.file_path").alias("_file")))
+    if not tables:
+        raise FileNotFoundError(f"no CSV file under {path}")
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def read_catalog_csv(spark: SparkSession, path: str, apply_markers: bool = True,
-                     markers=NA_MARKERS) -> DataFrame:
+                     markers=NA_MARKERS, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """Read every CSV file under ``path`` into the catalog columns.
 
-    Raises ``MissingColumnError`` when a required column is absent.  ``original_language``
-    and ``row_ord`` are optional; without ``row_ord`` it is derived from file order."""
-    raw = (spark.read.options(**_READ_OPTIONS).option("pathGlobFilter", "*.csv")
-           .option("inferSchema", "false").csv(path))
-    missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
-    if missing:
-        raise MissingColumnError(f"CSV dump at {path} lacks columns: {', '.join(missing)}")
+    Raises ``MissingColumnError`` when a file lacks a ``required`` column; the staged preset's
+    scripts also require ``original_language`` (``STAGED_COLUMNS``).  ``row_ord`` is optional:
+    unless every file has it, it is derived from file order."""
+    raw = _by_header(spark, path, required)
     if "row_ord" not in raw.columns:
         raw = _file_order_row_ord(raw)
     if "original_language" not in raw.columns:

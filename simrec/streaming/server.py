@@ -52,6 +52,10 @@ class StreamPaths:
     def errors(self) -> str:
         return os.path.join(self.root, "errors")
 
+    @property
+    def committed(self) -> str:
+        return os.path.join(self.root, "committed")
+
 
 def first_deliveries(log: DataFrame) -> DataFrame:
     """Streaming aggregate: per request_id its first delivery and the first and latest
@@ -64,18 +68,23 @@ def first_deliveries(log: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(ans: serve.Answers, paths: StreamPaths, batch_id: int) -> None:
+    """Write both tables of a batch, then the record that makes this attempt count."""
     attempt = "a" + uuid.uuid4().hex  # a letter first: never read back as a number
-    df.write.mode("errorifexists").parquet(
-        os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
+    for df, path in ((ans.results, paths.results), (ans.errors, paths.errors)):
+        df.write.mode("errorifexists").parquet(
+            os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
+    done = ans.errors.sparkSession.createDataFrame(
+        [(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+    done.coalesce(1).write.mode("append").parquet(paths.committed)
 
 
-def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Rows of the first committed attempt of each batch (attempts of a batch are equal).
+def _committed(df: DataFrame, commits: DataFrame) -> DataFrame:
+    """Rows of one committed attempt of each batch.
 
-    The attempt table has one row per batch and attempt, so it is broadcast."""
-    chosen = df.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return df.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(
+    A stopped or repeated batch leaves attempts without a record, which may be incomplete.  There is
+    one record per batch, so they are broadcast."""
+    return df.join(F.broadcast(commits), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(
         BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
@@ -87,8 +96,7 @@ def answer_micro_batch(model: Model, paths: StreamPaths):
             "request_id", "first.title", "first.requested_at", "first.received_at"
         )
         ans = serve.answer(model, fresh)
-        _write_batch(ans.results, paths.results, batch_id)
-        _write_batch(ans.errors, paths.errors, batch_id)
+        _write_batch(ans, paths, batch_id)
 
     return run
 
@@ -130,9 +138,9 @@ def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
 def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(results, errors) written by a server so far, without the batch column."""
     paths = StreamPaths(out_dir)
-    results = _one_attempt_per_batch(spark.read.parquet(paths.results))
-    errors = _one_attempt_per_batch(spark.read.parquet(paths.errors))
-    return results, errors
+    commits = spark.read.parquet(paths.committed).groupBy(BATCH_COLUMN).agg(
+        F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return _committed(spark.read.parquet(paths.results), commits), _committed(spark.read.parquet(paths.errors), commits)
 
 
 def _run(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> str:
@@ -142,13 +150,16 @@ def _run(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> str:
     # More state partitions than cores only adds per-batch overhead.
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                      spark.sparkContext.defaultParallelism)
-    query = serve_stream(spark, model, folder, os.path.join(root, "server"),
-                         file_glob=os.path.basename(table_path(folder, "title_requests")),
-                         state_partitions=partitions)
+    # The log is one file or a folder of part files.
+    log = table_path(folder, "title_requests")
+    parts = os.path.basename(os.path.dirname(spark.read.parquet(log).inputFiles()[0])) == os.path.basename(log)
+    server = fresh_dir(root, "server")
+    query = serve_stream(spark, model, log if parts else folder, server,
+                         file_glob="*.parquet" if parts else os.path.basename(log), state_partitions=partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return os.path.join(root, "server")
+    return server
 
 
 def stream_recommend(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,3 +104,13 @@ def test_display_fields(spark):
 def test_lower_is_unicode_default(spark):
     df = spark.createDataFrame([("ΟΔΟΣ Σ.",)], "t string")
     assert df.select(F.lower("t")).first()[0] == "ΟΔΟΣ Σ.".lower()
+
+
+def test_text_after_a_tag_array_makes_the_cell_malformed(spark):
+    from simrec.functions import parse_tag_cell, tag_cell_is_empty_array
+
+    cells = {'[{"name":"A"}]': (["a"], False), '[{"name":"A"}] x]': ([], False), "[] x]": ([], False),
+             "[]": ([], True), "[ ]": ([], True), '[{"name":"A"}],[{"name":"B"}]': ([], False), '[{"name": NaN}]': ([], False)}
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(
+        "c", parse_tag_cell("c").alias("tags"), tag_cell_is_empty_array("c").alias("none")).collect()
+    assert {r.c: (r.tags, r.none) for r in rows} == cells

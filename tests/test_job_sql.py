@@ -64,12 +64,12 @@ def test_job_equals_sql(spark, folder, name):
     assert _rows(got) == _rows(want)
 
 
-def test_ranking_paths_agree(spark, folder):
+def test_ranking_caps(spark, folder):
     from simrec.operators import catalog as cat
     from simrec.sources.tables import read_catalog
 
     cleaned = cat.clean_catalog(read_catalog(spark, folder))
     for n in (1, 7, 100, 10_000):
-        small = sorted(map(tuple, cat.top_popular(cleaned, n).collect()))
-        big = sorted(map(tuple, cat.top_popular(cleaned, n, merge_rows_limit=0).collect()))
-        assert small == big
+        got = sorted(map(tuple, cat.top_popular(cleaned, n).collect()))
+        want = cleaned.select("id", "popularity").orderBy(*cat.popularity_order()).limit(n).collect()
+        assert got == [(i, *row) for i, row in enumerate(want, 1)]

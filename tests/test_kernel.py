@@ -68,7 +68,7 @@ def test_spark_neighbours_any_block_size(spark):
         got = got.sort_values(["query_id", "rank"]).reset_index(drop=True)
         assert got[["query_id", "rank", "id"]].values.tolist() == want[["query_id", "rank", "id"]].values.tolist()
         assert np.allclose(got.score, want.score)
-        pairs = {(r.id_a, r.id_b) for r in pairs_above(weights, 0.5, block_size=block_size).collect()}
+        pairs = {(r.id_a, r.id_b) for r in pairs_above(weights, 0.5).collect()}
         assert pairs == {(ids[a], ids[b]) for a in range(len(ids)) for b in range(a + 1, len(ids))
                          if S[a, b] >= 0.5}
 
@@ -98,3 +98,17 @@ def test_block_sizing():
     assert _blocks_for(15_174, 8192, cores=8, symmetric=False) == 16
     # Never more blocks than items.
     assert _blocks_for(2, 8192, cores=64, symmetric=True) == 2
+
+
+def test_ties_do_not_grow_with_the_square_of_their_number(spark):
+    from simrec.operators import blocks
+
+    n, k = 3000, 10
+    scores = np.ones((50, n))
+    rows, ids, _ = blocks._top_k_rows(scores, np.arange(50), np.arange(n), k)
+    assert len(rows) == 50 * k and ids.max() == k - 1
+    rng = np.random.default_rng(4)
+    scores = rng.integers(1, 6, (40, 300)) / 5
+    rows, ids, _ = blocks._top_k_rows(scores, np.arange(40), np.arange(300), k)
+    for i in range(40):
+        assert set(np.lexsort((np.arange(300), -scores[i]))[:k]) <= set(ids[rows == i])

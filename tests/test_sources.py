@@ -53,3 +53,25 @@ def test_stage_roundtrip_job(spark, tiny):
     a = sorted(tuple(r) for r in jobs.stage_roundtrip(spark, tiny).collect())
     b = sorted(tuple(r) for r in jobs.clean_catalog(spark, tiny).collect())
     assert a == b
+
+
+def test_each_csv_file_binds_by_its_own_header(spark, scratch_dir):
+    import pytest
+
+    from simrec.sources.csv import STAGED_COLUMNS, MissingColumnError, read_catalog_csv
+
+    names = ["id", "title", "overview", "genres", "keywords", "popularity", "poster_path"]
+    for file, order, movie in (("a", names, 1), ("b", names[::-1], 2)):
+        row = {"id": str(movie), "popularity": "1.5"}
+        with open(f"{scratch_dir}/{file}.csv", "w") as out:
+            out.write(",".join(order) + "\n" + ",".join(row.get(c, f"{c} {movie}") for c in order) + "\n")
+    rows = {r.id: r for r in read_catalog_csv(spark, scratch_dir).collect()}
+    assert {i: (r.title, r.overview, r.popularity) for i, r in rows.items()} == {
+        i: (f"title {i}", f"overview {i}", 1.5) for i in (1, 2)}
+    assert rows[1].row_ord < rows[2].row_ord
+    with pytest.raises(MissingColumnError):
+        read_catalog_csv(spark, scratch_dir, required=STAGED_COLUMNS)
+    with open(f"{scratch_dir}/c.csv", "w") as out:
+        out.write("id,title\n3,short\n")
+    with pytest.raises(MissingColumnError):
+        read_catalog_csv(spark, scratch_dir)

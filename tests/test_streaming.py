@@ -43,3 +43,36 @@ def test_restart_neither_loses_nor_repeats(spark, tiny, scratch_dir):
     key = ["request_id", "rank", "title", "poster", "link", "score"]
     assert sorted(map(tuple, results.select(*key).collect())) == sorted(map(tuple, batch.results.select(*key).collect()))
     assert sorted(map(tuple, errors.collect())) == sorted(map(tuple, batch.errors.collect()))
+
+
+def test_a_log_of_part_files_rewritten_in_place(spark, tiny, scratch_dir):
+    from simrec.streaming.server import stream_recommend, stream_request_errors
+
+    read_catalog(spark, tiny).write.parquet(os.path.join(scratch_dir, "movie_catalog.parquet"))
+    log = read_requests(spark, tiny)
+    path = os.path.join(scratch_dir, "title_requests.parquet")
+    for share in (log.where("request_id % 3 = 0"), log):
+        share.repartition(3).write.mode("overwrite").parquet(path)
+        model = build_model(spark, read_catalog(spark, tiny), DEPLOYED, os.path.join(scratch_dir, f"m{share.count()}"))
+        want = serve.answer(model, share)
+        assert stream_recommend(spark, scratch_dir).count() == want.results.count()
+    assert sorted(map(tuple, stream_request_errors(spark, scratch_dir).collect())) == sorted(map(tuple, want.errors.collect()))
+
+
+def test_unfinished_attempts_are_not_read(spark, scratch_dir):
+    from simrec.streaming.server import StreamPaths, _write_batch
+
+    paths = StreamPaths(scratch_dir)
+    table = spark.range(10).withColumnRenamed("id", "request_id")
+    table.limit(3).write.parquet(f"{paths.results}/batch_id=0/attempt=a0")
+    _write_batch(serve.Answers(results=table, errors=table.limit(1)), paths, 0)
+    results, errors = read_outputs(spark, scratch_dir)
+    assert (results.count(), errors.count()) == (10, 1)
+
+
+def test_a_title_without_results_has_an_empty_body(spark, tiny, scratch_dir):
+    catalog = read_catalog(spark, tiny).where("title = trim(title) AND length(overview) > 20 AND id IS NOT NULL").limit(1)
+    model = build_model(spark, catalog, DEPLOYED, os.path.join(scratch_dir, "one"))
+    title = model.items.first().title
+    log = read_requests(spark, tiny).limit(1).withColumn("title", F.lit(title))
+    assert [r.body for r in serve.response_bodies(serve.answer(model, log)).collect()] == ["[]"]
