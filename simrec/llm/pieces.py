@@ -21,7 +21,8 @@ _SPACE_RUN = re.compile(f" [{_SPACE}]")
 #: The split patterns that the tokenizer files name.
 SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-KEPT_PIECES = 600_000
+KEPT_PIECES = 1_000_000
+KEPT_WORDS = 300_000
 
 
 class _Known(dict):
@@ -91,7 +92,7 @@ def _library_encoder(path: str, split: Callable[[str], list[str]], pattern: str,
     known = _Known(encode_word)
 
     def encode(piece: str) -> bytes:
-        if len(known) > KEPT_PIECES:
+        if len(known) > KEPT_WORDS:
             known.clear()
         if normalized:
             piece = piece.lower() if piece.isascii() else tokenizer.normalizer.normalize_str(piece)
