@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.llm.repeats import PACKED, PACKED_DDL, count_repeats, pack_tokens, text_buckets
+from simrec.llm.repeats import PACKED_DDL, count_repeats, pack_tokens, text_buckets
 from simrec.llm.words import range_hashes, text_slices, windows, word_hashes, word_spans
 
 WINDOW = 20
