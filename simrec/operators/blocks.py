@@ -127,13 +127,14 @@ def _exclude_self(S, l_ids, r_ids):
 
 
 def block_pair_kernel(mode: str, k: int = 10, symmetric: bool = False,
-                      dense_fraction: float = 0.01):
+                      dense_fraction: float = 0.01, seeds_are_items: bool = True):
     """Build the ``applyInPandas`` function for one block pair.
 
     Input columns: g1, g2 (block pair), side (0 = seed block, 1 = item block), id, term_id,
     weight.  In symmetric mode both blocks come from one item set: rows of block g1 are the
     seeds and rows of block g2 the items, and when g1 != g2 the pair is also answered in the
-    other direction, so each unordered block pair is scored once.
+    other direction, so each unordered block pair is scored once.  Seeds that are items never find
+    themselves.
 
     mode: "topk" (near-top-k positive scores per seed) or "shared" (every pair sharing a term)."""
 
@@ -163,7 +164,8 @@ def block_pair_kernel(mode: str, k: int = 10, symmetric: bool = False,
             t_ids = l_ids[lo:hi]
             S = score_matrix(l_row[a:b] - lo, l_tid[a:b], l_w[a:b], hi - lo,
                              r_row, r_tid, r_w, len(r_ids), dense_fraction)
-            _exclude_self(S, t_ids, r_ids)
+            if seeds_are_items:
+                _exclude_self(S, t_ids, r_ids)
             parts += _emit(S, t_ids, r_ids, same_block)
         q = np.concatenate([p[0] for p in parts])
         i = np.concatenate([p[1] for p in parts])

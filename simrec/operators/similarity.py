@@ -92,28 +92,31 @@ def _cross_groups(seed_vectors: DataFrame, n_seed_blocks: int, item_vectors: Dat
 
 def block_pair_scores(weights: DataFrame, mode: str, k: int = 10,
                       seeds: DataFrame | None = None, n_items: int | None = None,
-                      n_seeds: int | None = None, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                      n_seeds: int | None = None, block_size: int = DEFAULT_BLOCK_SIZE,
+                      outside: DataFrame | None = None) -> DataFrame:
     """Unrounded (query_id, id, score) rows from the block-pair kernel.
 
     ``weights`` holds (id, term_id, weight).  Without ``seeds`` every item is a seed and each
     unordered block pair is scored once; with ``seeds`` (a DataFrame of ``query_id``) only
-    their vectors are scored against all items."""
+    their vectors are scored against all items.  ``outside`` holds vectors (id, term_id, weight) that
+    are no items; when given, they are the seeds."""
     v = weights.select("id", "term_id", "weight")
     if n_items is None:
         n_items = v.select("id").distinct().count()
     cores = weights.sparkSession.sparkContext.defaultParallelism
-    if seeds is None:
+    if seeds is None and outside is None:
         nb = _blocks_for(n_items, block_size, cores, symmetric=True)
         groups = _symmetric_groups(v, nb)
         kernel = block_pair_kernel(mode, k=k, symmetric=True)
     else:
-        seed_v = v.join(seeds.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")
+        seed_v = outside if outside is not None else v.join(
+            seeds.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")
         if n_seeds is None:
-            n_seeds = seeds.select("query_id").distinct().count()
+            n_seeds = seed_v.select("id").distinct().count()
         n_seed_blocks = _blocks_for(n_seeds, block_size)
         groups = _cross_groups(seed_v, n_seed_blocks, v,
                                _blocks_for(n_items, block_size, math.ceil(cores / n_seed_blocks)))
-        kernel = block_pair_kernel(mode, k=k, symmetric=False)
+        kernel = block_pair_kernel(mode, k=k, symmetric=False, seeds_are_items=outside is None)
     return groups.groupBy("g1", "g2").applyInPandas(kernel, OUTPUT_SCHEMA)
 
 
@@ -177,6 +180,16 @@ def nearest_neighbours(weights: DataFrame, item_ids: DataFrame, k: int = 10,
     return rank_candidates(cand, all_seeds, item_ids, k)
 
 
+def nearest_to_vectors(vectors: DataFrame, queries: DataFrame, weights: DataFrame, item_ids: DataFrame,
+                       k: int = 10) -> DataFrame:
+    """query_id, rank, id, score: the k items nearest to vectors from outside the items.
+
+    ``queries`` (query_id) also lists those with an empty vector, which get the smallest ids at
+    score 0.  ``vectors`` and ``weights`` hold (id, term_id, weight) over one vocabulary."""
+    found = block_pair_scores(weights, "topk", k=k, outside=vectors)
+    return rank_candidates(found, queries, item_ids, k)
+
+
 def scores_for_seed(weights: DataFrame, seed_id) -> DataFrame:
     """query_id, id, score (unrounded) of one seed against every item sharing a term.
 

@@ -23,7 +23,7 @@ from simrec.operators import requests as rq
 from simrec.operators import similarity as sim
 from simrec.operators import soup as sp
 from simrec.operators import tfidf
-from simrec.plans import serve
+from simrec.plans import register, serve
 from simrec.plans.model import Model, build_model, deployed_corpus, items_of, vectorize_soups
 from simrec.session import job_dir
 from simrec.sources import csv as csv_io
@@ -44,6 +44,13 @@ def _model(spark: SparkSession, folder: str, job: str, preset: Preset) -> Model:
                        fresh_dir(job_dir(spark, job, folder), f"model_{preset.name}"))
 
 
+def _released(spark: SparkSession, folder: str, job: str, preset: Preset) -> Model:
+    """A new model that replaces the folder's current one for ``recommend_stored``."""
+    model = _model(spark, folder, job, preset)
+    register.record(spark, register.of_folder(spark, folder), preset.name, model.path)
+    return model
+
+
 def _out(spark: SparkSession, folder: str, job: str, table: str) -> str:
     """A new path for one output table of one run of a job."""
     return os.path.join(fresh_dir(job_dir(spark, job, folder)), table)
@@ -181,12 +188,12 @@ def term_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_model_deployed(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed model build; returns the weights (id, term, weight)."""
-    return _model(spark, folder, "build_model_deployed", DEPLOYED).weights.select("id", "term", "weight")
+    return _released(spark, folder, "build_model_deployed", DEPLOYED).weights.select("id", "term", "weight")
 
 
 def build_model_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Staged model build over every cleaned movie; returns the weights."""
-    return _model(spark, folder, "build_model_staged", STAGED).weights.select("id", "term", "weight")
+    return _released(spark, folder, "build_model_staged", STAGED).weights.select("id", "term", "weight")
 
 
 def vectorize_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,27 +366,71 @@ def _title_parameter(model: Model) -> str:
             .orderBy(*cat.popularity_order()).select("title").first()[0])
 
 
-def _single(spark: SparkSession, folder: str, job: str, preset: Preset, title) -> DataFrame:
-    m = _model(spark, folder, job, preset)
+def _single(spark: SparkSession, folder: str, job: str, m: Model, title, top_n: int | None) -> DataFrame:
     t = _title_parameter(m) if title is ... else title
-    ans = serve.answer_title(m, t)
+    ans = serve.answer_title(m, t, top_n)
     errors = write_and_read(ans.errors, _out(spark, folder, job, "errors"))
     for row in errors.collect():
         log.warning("%s", row["error"])
     return ans.results
 
 
-def recommend_cards(spark: SparkSession, folder: str, title=...) -> DataFrame:
+def recommend_cards(spark: SparkSession, folder: str, title=..., top_n: int | None = None) -> DataFrame:
     """Ten movies most like one title, as display cards (deployed preset).
 
     Without ``title`` the most popular indexed title is used.  An unresolved or empty title
     gives no rows; its error text is logged and written as the ``errors`` table."""
-    return _single(spark, folder, "recommend_cards", DEPLOYED, title)
+    return _single(spark, folder, "recommend_cards", _model(spark, folder, "recommend_cards", DEPLOYED), title, top_n)
 
 
-def recommend_details(spark: SparkSession, folder: str, title=...) -> DataFrame:
+def recommend_details(spark: SparkSession, folder: str, title=..., top_n: int | None = None) -> DataFrame:
     """Ten movies most like one title, as detail records (staged preset)."""
-    return _single(spark, folder, "recommend_details", STAGED, title)
+    return _single(spark, folder, "recommend_details", _model(spark, folder, "recommend_details", STAGED), title, top_n)
+
+
+def recommend_stored(spark: SparkSession, folder: str, title=..., top_n: int | None = None,
+                     preset: str = DEPLOYED.name) -> DataFrame:
+    """Movies most like one title, from the folder's current stored model, without building one.
+
+    The current model is the last one that a build_model job finished for this folder."""
+    path = register.live_model(spark, register.of_folder(spark, folder), preset)
+    return _single(spark, folder, "recommend_stored", Model.load(spark, path), title, top_n)
+
+
+def search_by_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose texts match the words of requested titles that the catalog does not know."""
+    m = _model(spark, folder, "search_by_text", DEPLOYED)
+    titles = read_requests(spark, folder).select("title").where("title != ''").distinct()
+    unknown = titles.join(m.items.select("title"), "title", "left_anti")
+    # Written before use, as the numbers would change if the rows were computed again.
+    queries = write_and_read(unknown.select(F.monotonically_increasing_id().alias("id"), "title"),
+                             _out(spark, folder, "search_by_text", "queries"))
+    vectors = tfidf.weights(tfidf.term_counts(queries, "title"), m.vocab)
+    asked = vectors.select(F.col("id").alias("query_id")).distinct()
+    found = sim.nearest_to_vectors(vectors, asked, m.weights, m.item_ids, DEPLOYED.top_n)
+    return (found.where("score > 0").join(m.items.select("id", "title"), "id")
+            .join(queries.select(F.col("id").alias("query_id"), F.col("title").alias("query")), "query_id")
+            .select("query", "rank", "id", "title", "score"))
+
+
+def suggest_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres for movies without any, voted for by their most similar movies that have some."""
+    m = _model(spark, folder, "suggest_genres", DEPLOYED)
+    tags = write_and_read(
+        sp.parse_tags(spark.read.parquet(os.path.join(m.path, "corpus"))).select("id", "genre_tags"),
+        _out(spark, folder, "suggest_genres", "tags"))
+    tagged = tags.where(F.size("genre_tags") > 0)
+    vectors = m.weights.join(tags.where(F.size("genre_tags") == 0), "id", "left_semi")
+    voters = sim.nearest_to_vectors(
+        vectors, vectors.select(F.col("id").alias("query_id")).distinct(),
+        m.weights.join(tagged, "id", "left_semi"), tagged.select("id"), DEPLOYED.top_n).where("score > 0")
+    total = F.sum("score").over(Window.partitionBy("query_id"))
+    votes = voters.withColumn("total", total).join(tagged, "id").select(
+        "query_id", "score", "total", F.explode(F.array_distinct("genre_tags")).alias("genre"))
+    support = votes.groupBy("query_id", "genre").agg(
+        F.round(F.sum("score") / F.first("total"), 6).alias("support"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("support"), "genre")
+    return support.select(F.col("query_id").alias("id"), F.row_number().over(order).alias("rank"), "genre", "support")
 
 
 def _batch(spark: SparkSession, folder: str, job: str, preset: Preset) -> serve.Answers:

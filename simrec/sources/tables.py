@@ -15,9 +15,9 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw ``movie_catalog`` table of a folder, projected to the catalog columns."""
-    return spark.read.parquet(table_path(folder, "movie_catalog")).select(*CATALOG_COLUMNS)
+def read_catalog(spark: SparkSession, folder: str, name: str = "movie_catalog") -> DataFrame:
+    """A raw catalog table of a folder, projected to the catalog columns."""
+    return spark.read.parquet(table_path(folder, name)).select(*CATALOG_COLUMNS)
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
