@@ -32,8 +32,6 @@ REPEAT_PERCENT = 20
 #: Band half-widths in bits per character: at least the first, else so many quartile ranges.
 LEAST_BAND = 0.2
 BAND_RANGES = 5.0
-#: Languages with fewer scored documents use the band of all documents.
-LEAST_DOCUMENTS = 200
 SYMBOLS = b"#*$%&|<>"
 
 _SCORES = pa.struct([(c, pa.int64()) for c in (
@@ -216,29 +214,28 @@ def train_model(docs: DataFrame) -> CharacterModel:
 BASE_FAILED = f"(n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEAT_PERCENT} * n_words)"
 
 
-def _bands(scored: DataFrame) -> tuple[dict[str | None, tuple[float, float]], tuple[float, float]]:
-    """Allowed bits per character by language, and for languages with few documents."""
+def _bands(scored: DataFrame) -> DataFrame:
+    """band_of (language), low and high: the allowed bits per character of every language.
+
+    A language is judged by its own documents only, however few they are."""
     quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
-    rows = scored.where(f"NOT {BASE_FAILED}").rollup("lang").agg(
-        F.grouping("lang").alias("all"), F.count("*").alias("n"), quartiles.alias("q")).collect()
+    half = F.greatest(F.lit(LEAST_BAND), BAND_RANGES * (F.col("q")[2] - F.col("q")[0]))
+    return scored.where(f"NOT {BASE_FAILED}").groupBy(F.col("lang").alias("band_of")).agg(quartiles.alias("q")).select(
+        "band_of", (F.col("q")[1] - half).alias("low"), (F.col("q")[1] + half).alias("high"))
+
 
-    def band(q: list[float]) -> tuple[float, float]:
-        half = max(LEAST_BAND, BAND_RANGES * (q[2] - q[0]))
-        return q[1] - half, q[1] + half
-    every = next((band(r.q) for r in rows if r["all"] and r.q), (0.0, float("inf")))
-    return {r.lang: band(r.q) for r in rows if not r["all"] and r.n >= LEAST_DOCUMENTS}, every
+def _judged(scored: DataFrame, bands: DataFrame) -> DataFrame:
+    """``scored`` with ``kept``; a language without a band has no document that passes the other rules."""
+    kept = F.expr(f"NOT {BASE_FAILED}") & F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(False))
+    return scored.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_of")), "left").withColumn("kept", kept)
 
 
-def judge_documents(docs: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """Scores of ``docs`` (doc_id, text, lang), the score expression and the verdict on its fields."""
+def judge_documents(docs: DataFrame) -> tuple[DataFrame, Column, DataFrame]:
+    """Scores of ``docs`` (doc_id, text, lang), the score expression and the bands of the languages."""
     model = docs.sparkSession.sparkContext.broadcast(train_model(docs))
     score = _scores(model)
     scored = saved(docs.select("doc_id", "lang", score.alias("s")).select("doc_id", "lang", "s.*"), "quality")
-    bands, every = _bands(scored)
-    inside = F.col("bits").between(*every)
-    for lang, (low, high) in bands.items():
-        inside = F.when(F.col("lang").eqNullSafe(F.lit(lang)), F.col("bits").between(low, high)).otherwise(inside)
-    return scored, score, F.expr(f"NOT {BASE_FAILED}") & inside
+    return scored, score, saved(_bands(scored), "quality-bands")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -247,13 +244,13 @@ def quality_report(docs: DataFrame) -> DataFrame:
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and bits
     (per character).  A null text counts as empty and fails; a null language is a language of its own.
     Rows that repeat a doc_id are judged separately.  Other columns are ignored."""
-    scored, _, kept = judge_documents(docs)
-    return scored.select("doc_id", *[f.name for f in _SCORES][:5], F.expr(BASE_FAILED).alias("base_failed"),
-                         kept.alias("kept"), "bits")
+    scored, _, bands = judge_documents(docs)
+    return _judged(scored, bands).select(
+        "doc_id", *[f.name for f in _SCORES][:5], F.expr(BASE_FAILED).alias("base_failed"), "kept", "bits")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    _, score, kept = judge_documents(docs)
+    _, score, bands = judge_documents(docs)
     judged = docs.select(F.struct(*docs.columns).alias("row"), "lang", score.alias("s")).select("row", "lang", "s.*")
-    return judged.where(kept).select("row.*")
+    return _judged(judged, bands).where("kept").select("row.*")
