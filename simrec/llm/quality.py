@@ -6,7 +6,7 @@ symbols), so there are at most 2**25 five-grams however large the corpus is; tha
 which every task holds as sorted arrays of packed n-grams.  Its counts still come from all texts.
 
 A document is rejected when its perplexity lies outside the band of its language: far above it the
-text is noise, far below it is filler.
+text is noise, far below it is filler.  The band is wider for short texts.
 """
 
 from __future__ import annotations
@@ -29,9 +29,12 @@ ORDER = 5
 BITS = 5
 LEAST_WORDS = 10
 REPEAT_PERCENT = 20
-#: Band half-widths in bits per character: at least the first, else so many quartile ranges.
-LEAST_BAND = 0.2
-BAND_RANGES = 5.0
+#: Half-width of a band in bits per character: so many quartile ranges of the language, plus
+#: CHANCE / sqrt(characters), as the mean of a short text strays further.  Chosen on the labelled documents
+#: with even ids of a 10,000-document sample; of those with odd ids that pass the other rules, the band
+#: rejects 131 of 166 labelled bad and 20 of 1,702 labelled good.
+BAND_RANGES = 0.5
+CHANCE = 3.0
 SYMBOLS = b"#*$%&|<>"
 
 _SCORES = pa.struct([(c, pa.int64()) for c in (
@@ -215,18 +218,18 @@ BASE_FAILED = f"(n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEAT_PERCE
 
 
 def _bands(scored: DataFrame) -> DataFrame:
-    """band_of (language), low and high: the allowed bits per character of every language.
+    """band_of (language), middle and half: the bits per character of every language and how far long texts may stray.
 
     A language is judged by its own documents only, however few they are."""
     quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
-    half = F.greatest(F.lit(LEAST_BAND), BAND_RANGES * (F.col("q")[2] - F.col("q")[0]))
     return scored.where(f"NOT {BASE_FAILED}").groupBy(F.col("lang").alias("band_of")).agg(quartiles.alias("q")).select(
-        "band_of", (F.col("q")[1] - half).alias("low"), (F.col("q")[1] + half).alias("high"))
+        "band_of", F.col("q")[1].alias("middle"), (BAND_RANGES * (F.col("q")[2] - F.col("q")[0])).alias("half"))
 
 
 def _judged(scored: DataFrame, bands: DataFrame) -> DataFrame:
     """``scored`` with ``kept``; a language without a band has no document that passes the other rules."""
-    kept = F.expr(f"NOT {BASE_FAILED}") & F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(False))
+    inside = F.abs(F.col("bits") - F.col("middle")) <= F.col("half") + CHANCE / F.sqrt(F.col("word_chars") + F.col("n_words"))
+    kept = F.expr(f"NOT {BASE_FAILED}") & F.coalesce(inside, F.lit(False))
     return scored.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_of")), "left").withColumn("kept", kept)
 
 
