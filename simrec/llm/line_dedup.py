@@ -1,9 +1,13 @@
 """Line deduplication: an exact set-similarity join over the lines of all documents.
 
-A line is removed when an earlier line (smaller doc_id, or higher up in the same document) shares
-at least 75 % of their distinct five-word shingles.  Shingles are ordered by rarity; a line indexes
-the first ones, up to one more than a match may lack.  Two lines meeting at a shingle can share no
-rarer one that both index, which with their lengths bounds their overlap before any list is read.
+A line is removed when an earlier line (smaller doc_id, or higher up in the same document) is similar:
+the two have at least 75 % of their distinct words in common.  Words are ordered by rarity; a line
+indexes the first ones, up to one more than a match may lack.  Two lines meeting at a word can share no
+rarer one that both index, which with their lengths bounds their overlap.  Each line also has a bitmap
+in which every word flips one bit; bitmaps of similar lines differ in few bits.  Only pairs that pass
+both bounds have their words compared.
+
+Any order of the words gives the same matches, so only the most frequent ones are ranked.
 
 Earlier lines are compared with the later ones of their group step by step, and a line that has found
 a match is compared no further, so thousands of variants of one line don't become all their pairs.
@@ -11,75 +15,162 @@ a match is compared no further, so thousands of variants of one line don't becom
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from simrec.llm.repeats import can_share, shared_shingles, similar_pairs
+from simrec.llm.repeats import similar_pairs, unit_shingles
 from simrec.llm.storage import saved
+from simrec.llm.words import line_bounds, mix, text_slices
 
 PERCENT = 75
-WORDS = 5
-FIRST_REFERENCES = 4
-
-
-def _later_matches(sets: DataFrame) -> DataFrame | None:
-    """id of every set that is similar to one with a smaller ``place``."""
-    allowed = F.col("n") - F.ceil(F.lit(PERCENT) * F.col("n") / 100) - (F.col("n") - F.size("tokens"))
-    members = (
-        sets.select("id", "place", "n", F.size("tokens").alias("size"),
-                    F.posexplode(F.slice("tokens", F.lit(1), (allowed + 1).cast("int"))).alias("at", "token"))
-        .select("token", "id", "place", "n", (F.col("size") - F.col("at")).alias("shared"))
-    )
-    removed, references = None, FIRST_REFERENCES
+RANKED_WORDS = 1 << 18
+FIRST_REFERENCES = 256
+_MAPS = ["map0", "map1", "map2"]
+_LINES = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()), ("print1", pa.int64()),
+                    ("print2", pa.int64()), *((m, pa.int64()) for m in _MAPS), ("tokens", pa.list_(pa.int32()))])
+_LINES_DDL = ("doc_id long, part int, n int, print1 long, print2 long, map0 long, map1 long, map2 long, "
+              "tokens array<int>")
+_WORDS_DDL = "print1 long, print2 long, n int, tokens array<long>"
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent words of every few megabytes of text."""
+    for batch in batches:
+        for _, _, data, bounds in text_slices(batch.column(0), 32 << 20):
+            word, n = np.unique(unit_shingles(data, bounds, 1)[1], return_counts=True)
+            top = np.argsort(-n, kind="stable")[:RANKED_WORDS]
+            top = top[n[top] > 1]
+            yield pa.RecordBatch.from_arrays([pa.array(word[top].astype(np.int64)), pa.array(n[top])], names=["word", "n"])
+
+
+def _ranked_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent words, and how often each was counted."""
+    counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(RANKED_WORDS).toArrow()
+    word, n = counts["word"].to_numpy().astype(np.uint64), counts["n"].to_numpy()
+    order = np.argsort(word)
+    return word[order], n[order]
+
+
+def _line_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text and number of every line, its number of distinct words and two prints of their set; then the words."""
+    bounds, text, part = line_bounds(data, bounds)
+    unit, token = unit_shingles(data, bounds, 1)
+    n = np.bincount(unit, minlength=len(text))
+    at = np.concatenate([[0], np.cumsum(n)])
+    prints = []
+    for salt in (1, 2):
+        total = np.zeros(len(token) + 1, dtype=np.uint64)
+        np.cumsum(mix(token + np.uint64(salt << 50)), out=total[1:])
+        prints.append((total[at[1:]] - total[at[:-1]]).view(np.int64))
+    return text, part, n, *prints, unit, token
+
+
+def _index(ranked) -> Callable:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, count = ranked.value
+        for batch in batches:
+            for first, end, data, bounds in text_slices(batch.column(1)):
+                text, part, n, print1, print2, unit, token = _line_words(data, bounds)
+                worded = np.flatnonzero(n)
+                if not len(worded):
+                    continue
+                starts = np.cumsum(n) - n
+                maps = []
+                for i in range(len(_MAPS)):
+                    bit = token % np.uint64(64 * len(_MAPS))
+                    flips = np.where(bit >> np.uint64(6) == i, np.uint64(1) << (bit & np.uint64(63)), np.uint64(0))
+                    maps.append(np.bitwise_xor.reduceat(flips, starts[worded]).view(np.int64))
+                often = np.zeros(len(token), dtype=np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, token), len(known) - 1)
+                    often = np.where(known[at] == token, count[at], 0)
+                token = token[np.lexsort((token, often, unit))]
+                lacking = n - -(-PERCENT * n // 100)
+                keep = (np.arange(len(token)) - starts[unit] <= lacking[unit]) & (n[unit] > 2)
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(unit[keep], minlength=len(n))[worded])])
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
+                                                 pa.array(token[keep].astype(np.uint32).view(np.int32)))
+                ids = batch.column(0).slice(first, end - first).take(pa.array(text[worded]))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(part[worded].astype(np.int32)), pa.array(n[worded].astype(np.int32)),
+                     pa.array(print1[worded]), pa.array(print2[worded]), *map(pa.array, maps), lists], schema=_LINES)
+    return index
+
+
+def _chosen_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prints and distinct words of the lines whose numbers stand beside each text."""
+    for batch in batches:
+        for first, end, data, bounds in text_slices(batch.column(0)):
+            text, part, n, print1, print2, unit, token = _line_words(data, bounds)
+            begin = np.searchsorted(text, np.arange(end - first))
+            parts = batch.column(1).slice(first, end - first).to_pylist()
+            lines = np.array([begin[i] + p for i, chosen in enumerate(parts) for p in chosen], dtype=np.int64)
+            lines = lines[n[lines] > 0]
+            stops = np.cumsum(n)
+            words = [token[stops[i] - n[i]:stops[i]].astype(np.int64) for i in lines]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(print1[lines]), pa.array(print2[lines]), pa.array(n[lines].astype(np.int32)),
+                 pa.array(words, pa.list_(pa.int64()))], names=["print1", "print2", "n", "tokens"])
+
+
+def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """id of the later line of every pair whose words are similar enough."""
+    chosen = pairs.select(F.explode(F.array("place", "earlier_place")).alias("p")).groupBy(
+        F.col("p.doc_id").alias("chosen_id")).agg(F.collect_set("p.part").alias("parts"))
+    sets = saved(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("text", "parts")
+                 .mapInArrow(_chosen_words, _WORDS_DDL).dropDuplicates(["print1", "print2"])
+                 .select(F.struct("print1", "print2").alias("id"), "n", "tokens"), "line-words")
+    return saved(similar_pairs(pairs.select(F.col("id").alias("a"), F.col("earlier_id").alias("b")), sets, PERCENT)
+                 .select(F.col("a").alias("id")).distinct(), "line-matches")
+
+
+def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """id of every one of the distinct ``lines`` that is similar to one with a smaller ``place``."""
+    members = lines.where("n > 2").select(F.struct("print1", "print2").alias("id"), "place", "n", *_MAPS,
+                                          F.posexplode("tokens").alias("at", "token"))
+    removed, low, high = None, 0, FIRST_REFERENCES
     while True:
-        if removed is None:
-            marked = members.withColumn("done", F.lit(False))
-        else:
-            marked = members.join(removed.withColumn("done", F.lit(True)), "id", "left").fillna(False, ["done"])
-        first = marked.groupBy("token").agg(F.min("place").alias("first"),
-                                            F.max(F.when(~F.col("done"), F.col("place"))).alias("last"))
-        groups = saved(marked.join(first.where("first < last").select("token"), "token", "left_semi"),
-                       "line-groups")
-        if groups.isEmpty():
-            return removed
-        order = Window.partitionBy("token").orderBy("place")
-        chosen = groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= references)
-        listed = chosen.groupBy("token").agg(F.collect_list(F.struct("id", "place", "n", "shared")).alias("earlier"))
-        fits = lambda p: (p["place"] < F.col("place")) & can_share(p, PERCENT)
-        pairs = (
-            groups.where(~F.col("done")).join(listed, "token")
-            .select("id", F.transform(F.filter("earlier", fits), lambda p: p["id"]).alias("earlier"))
-            .where(F.size("earlier") > 0)
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("earlier"))).alias("earlier"))
-            .select(F.col("id").alias("a"), F.explode("earlier").alias("b"))
-        )
-        found = saved(similar_pairs(pairs, sets, PERCENT).select(F.col("a").alias("id")).distinct(), "line-matches")
+        ranked = members.repartition("token").withColumn(
+            "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "at")))
+        earlier = ranked.where(F.col("rank").between(low + 1, high)).select(
+            "token", *[F.col(c).alias(f"earlier_{c}") for c in ("id", "place", "n", "at", "rank", *_MAPS)])
+        later = ranked if removed is None else ranked.join(removed, "id", "left_anti")
+        both = F.col("n") + F.col("earlier_n")
+        most = F.least(F.col("n") - F.col("at"), F.col("earlier_n") - F.col("earlier_at"))
+        differ = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"earlier_{m}"))) for m in _MAPS)
+        pairs = saved(
+            later.join(earlier, "token").where(
+                (F.col("rank") > F.col("earlier_rank")) & (F.col("id") != F.col("earlier_id"))
+                & ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
+            .select("id", "place", "earlier_id", "earlier_place").distinct(), "line-pairs")
+        found = _matches(docs, pairs)
         removed = found if removed is None else removed.unionByName(found)
-        members = groups.join(chosen.select("token", "id"), ["token", "id"], "left_anti").drop("done")
-        references *= 8
+        large = members.groupBy("token").count().where(F.col("count") > high + 1).select("token")
+        if large.isEmpty():
+            return removed
+        members = saved(members.join(large, "token", "left_semi"), "line-groups")
+        low, high = high, 8 * high
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line number (from 0) of every line of ``docs`` that an earlier line matches."""
-    lines = saved(shared_shingles(docs, WORDS, PERCENT, by_line=True).where("tokens IS NOT NULL"), "lines")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    ranked = docs.sparkSession.sparkContext.broadcast(_ranked_words(docs))
+    lines = saved(docs.mapInArrow(_index(ranked), _LINES_DDL), "lines")
     key = ["print1", "print2", "n"]
     place = F.struct("doc_id", "part")
-    first = lines.groupBy(key).agg(F.min(place).alias("place"), F.count("*").alias("copies"))
-    elsewhere = F.size(F.filter("counts", lambda c: c > F.col("copies")))
-    sets = saved(
-        lines.withColumn("place", place).join(first, [*key, "place"]).dropDuplicates([*key, "place"])
-        .withColumn("shared", elsewhere).where(f"n > 2 AND 100 * shared >= {PERCENT} * n")
-        .select(F.monotonically_increasing_id().alias("id"), "place", "n", *key[:2],
-                F.slice("tokens", F.size("tokens") - F.col("shared") + 1, F.col("shared")).alias("tokens")),
-        "distinct-lines")
-    matched = _later_matches(sets)
-    if matched is None:
-        first = first.withColumn("matched", F.lit(False))
-    else:
-        which = sets.join(matched, "id", "left_semi").select(*key, F.lit(True).alias("matched"))
-        first = first.join(which, key, "left").fillna(False, ["matched"])
+    first = lines.groupBy(key).agg(F.min(place).alias("place"))
+    distinct = lines.withColumn("place", place).join(first, [*key, "place"]).dropDuplicates([*key, "place"])
+    matched = _later_matches(docs, saved(distinct.drop("doc_id", "part"), "distinct-lines")).select(
+        F.col("id.print1").alias("print1"), F.col("id.print2").alias("print2"), F.lit(True).alias("matched"))
+    first = first.join(matched, key[:2], "left").fillna(False, ["matched"])
     return lines.select("doc_id", "part", *key).join(first, key).where(
         F.col("matched") | (F.struct("doc_id", "part") > F.col("place"))).select("doc_id", "part")
 
@@ -99,7 +190,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that an earlier line matches, plus ``n_removed`` (long).
 
     Needs doc_id and text; other columns stay as they are, except that an earlier n_removed is
-    replaced.  Lines end at a line feed.  Lines under five words always stay, and so does the first
+    replaced.  Lines end at a line feed.  Lines without words always stay, and so does the first
     of several matching lines.  Matches are judged on the input, not on what is left.  A null text
     stays null, and a text that loses every line becomes empty.  Rows that repeat a doc_id count as
     one document: a line number removed for one is removed for all."""

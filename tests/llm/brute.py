@@ -7,10 +7,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def shingles(text, short=True):
+def shingles(text):
     w = WORD.findall((text or "").translate(LOWER))
     if len(w) < 5:
-        return {tuple(w)} if w and short else set()
+        return {tuple(w)} if w else set()
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
 
 
@@ -38,7 +38,7 @@ def without_lines(rows):
     for i, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
-            own = shingles(line, short=False)
+            own = set(WORD.findall(line.translate(LOWER)))
             if not any(similar(own, other) for other in earlier):
                 kept.append(line)
             earlier.append(own)
