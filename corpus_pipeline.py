@@ -27,9 +27,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of every near-duplicate class."""
-    first = near_duplicate_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the first document of every near-duplicate class, and those without a doc_id."""
+    later = near_duplicate_documents(docs).groupBy("doc_id").agg(
+        F.every(F.col("doc_id") != F.col("component_id")).alias("later")).where("later").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
