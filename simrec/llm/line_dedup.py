@@ -30,6 +30,8 @@ from simrec.llm.words import line_bounds, mix, text_slices
 
 PERCENT = 75
 RANKED_WORDS = 1 << 18
+#: Earlier lines of a group that all others are compared with: in large groups at first only a few.
+FEW_REFERENCES = 4
 FIRST_REFERENCES = 256
 _MAPS = ["map0", "map1", "map2"]
 _LINES = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()), ("print1", pa.int64()),
@@ -131,31 +133,39 @@ def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                  .select(F.col("a").alias("id")).distinct(), "line-matches")
 
 
+def _compare(docs: DataFrame, members: DataFrame, removed: DataFrame | None, low: int, high: int) -> DataFrame:
+    """id of every line, other than those ``removed``, that is similar to one of the members from place
+    ``low`` + 1 to ``high`` of its groups."""
+    ranked = members.repartition("token").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "at")))
+    earlier = ranked.where(F.col("rank").between(low + 1, high)).select(
+        "token", *[F.col(c).alias(f"earlier_{c}") for c in ("id", "place", "n", "at", "rank", *_MAPS)])
+    later = ranked if removed is None else ranked.join(removed, "id", "left_anti")
+    both = F.col("n") + F.col("earlier_n")
+    most = F.least(F.col("n") - F.col("at"), F.col("earlier_n") - F.col("earlier_at"))
+    differ = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"earlier_{m}"))) for m in _MAPS)
+    pairs = saved(
+        later.join(earlier, "token").where(
+            (F.col("rank") > F.col("earlier_rank")) & (F.col("id") != F.col("earlier_id"))
+            & ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
+        .select("id", "place", "earlier_id", "earlier_place").distinct(), "line-pairs")
+    return _matches(docs, pairs)
+
+
 def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """id of every one of the distinct ``lines`` that is similar to one with a smaller ``place``."""
     members = lines.where("n > 2").select(F.struct("print1", "print2").alias("id"), "place", "n", *_MAPS,
                                           F.posexplode("tokens").alias("at", "token"))
+    sizes = saved(members.groupBy("token").count().where(F.col("count") > FIRST_REFERENCES), "line-group-sizes")
+    large = lambda size: members.join(sizes.where(F.col("count") > size).select("token"), "token", "left_semi")
     removed, low, high = None, 0, FIRST_REFERENCES
+    if not sizes.isEmpty():
+        removed = _compare(docs, large(FIRST_REFERENCES), None, 0, FEW_REFERENCES)
     while True:
-        ranked = members.repartition("token").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "at")))
-        earlier = ranked.where(F.col("rank").between(low + 1, high)).select(
-            "token", *[F.col(c).alias(f"earlier_{c}") for c in ("id", "place", "n", "at", "rank", *_MAPS)])
-        later = ranked if removed is None else ranked.join(removed, "id", "left_anti")
-        both = F.col("n") + F.col("earlier_n")
-        most = F.least(F.col("n") - F.col("at"), F.col("earlier_n") - F.col("earlier_at"))
-        differ = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"earlier_{m}"))) for m in _MAPS)
-        pairs = saved(
-            later.join(earlier, "token").where(
-                (F.col("rank") > F.col("earlier_rank")) & (F.col("id") != F.col("earlier_id"))
-                & ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
-            .select("id", "place", "earlier_id", "earlier_place").distinct(), "line-pairs")
-        found = _matches(docs, pairs)
+        found = _compare(docs, large(low) if low else members, removed, low, high)
         removed = found if removed is None else removed.unionByName(found)
-        large = members.groupBy("token").count().where(F.col("count") > high + 1).select("token")
-        if large.isEmpty():
+        if sizes.where(F.col("count") > high).isEmpty():
             return removed
-        members = saved(members.join(large, "token", "left_semi"), "line-groups")
         low, high = high, 8 * high
 
 
