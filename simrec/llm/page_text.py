@@ -27,6 +27,8 @@ from simrec.llm.storage import saved
 from simrec.operators.ordering import running_total
 
 ARTICLE, OPEN, DROPPED = 0, 1, 2
+#: While a page is read: dropped only for its name, and an article inside such an element.
+NAMED, HELD = 3, 4
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title"}
 DROPPED_TAGS = {"nav", "aside", "footer", "form", "head", "button", "select", "svg", "dialog"}
 ARTICLE_TAGS = {"article", "main"}
@@ -34,12 +36,15 @@ ARTICLE_TAGS = {"article", "main"}
 CONTAINERS = DROPPED_TAGS | ARTICLE_TAGS | {"header", "div", "section", "ul", "ol", "table", "figure"}
 BLOCKS = CONTAINERS | {"p", "br", "hr", "li", "tr", "td", "th", "dl", "dt", "dd", "pre", "blockquote",
                        "figcaption", "body", "html", "h1", "h2", "h3", "h4", "h5", "h6", "address"}
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Classes, ids and roles that mark an element as no part of the article.  Only whole names count, as
+#: has-sidebar or with-nav describe a page's layout.
 DROPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pagination", "popup", "promo", "related", "share", "sidebar", "social", "sponsor",
-    "sponsored", "subscribe", "widget",
+    "sponsored", "subscribe", "widget", "comment-list", "comments-area", "cookie-banner", "cookie-notice",
+    "main-menu", "nav-menu", "related-articles", "related-posts", "share-buttons", "site-footer", "site-nav",
+    "social-share",
 }
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -49,12 +54,14 @@ _LINES_DDL = "row long, page_id long, url string, host string, path string, text
 
 
 def _named(attributes: str) -> bool:
-    return any(word in DROPPED_NAMES for value in _NAMES.findall(attributes)
-               for word in re.findall("[a-z]+", value.lower()))
+    return any(name in DROPPED_NAMES for value in _NAMES.findall(attributes)
+               for name in value.strip("\"'").lower().split())
 
 
 def page_lines(source: str) -> list[tuple[str, int]]:
-    """The text blocks of a page in order, each with ARTICLE, OPEN or DROPPED."""
+    """The text blocks of a page in order, each with ARTICLE, OPEN or DROPPED.
+
+    An article inside an element that is dropped only for its name is open if the page has no other."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
@@ -81,14 +88,17 @@ def page_lines(source: str) -> list[tuple[str, int]]:
                     pass
             kind = stack[-1][1] if stack else OPEN
         elif tag in CONTAINERS and not attributes.endswith("/"):
-            if tag in DROPPED_TAGS or _named(attributes) or tag == "header" and kind != ARTICLE:
+            if tag in DROPPED_TAGS or tag == "header" and kind not in (ARTICLE, HELD):
                 kind = DROPPED
-            elif tag in ARTICLE_TAGS and kind == OPEN:
-                kind = ARTICLE
+            elif _named(attributes):
+                kind = NAMED if kind in (OPEN, NAMED) else DROPPED
+            elif tag in ARTICLE_TAGS:
+                kind = {OPEN: ARTICLE, NAMED: HELD}.get(kind, kind)
             stack.append((tag, kind))
     parts.append(source[at:])
     end_line()
-    return lines
+    held = DROPPED if any(k == ARTICLE for _, k in lines) else OPEN
+    return [(text, {NAMED: DROPPED, HELD: held}.get(k, k)) for text, k in lines]
 
 
 def shared_lines(own: list[int], other: list[int]) -> list[bool]:

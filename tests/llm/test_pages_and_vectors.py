@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from simrec.llm.neighbours import nearest_by_product
-from simrec.llm.page_text import main_text, shared_lines
+from simrec.llm.page_text import ARTICLE, DROPPED, OPEN, main_text, page_lines, shared_lines
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
@@ -21,6 +21,13 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(kept) == best[-1][-1] and all(x in rest for x in kept)
 
 
+def test_an_article_survives_the_names_around_it():
+    inner = "<article><p>News</p><div class='share'>Share</div></article>"
+    assert page_lines(f"<div class='content has-sidebar'>{inner}</div>") == [("News", ARTICLE), ("Share", DROPPED)]
+    assert page_lines(f"<div id=sidebar>Links{inner}</div>") == [("Links", DROPPED), ("News", OPEN), ("Share", DROPPED)]
+    assert page_lines(f"{inner}<div class='related'><article>Other</article></div>")[-1] == ("Other", DROPPED)
+
+
 def test_main_text(spark):
     article = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav>"
                "<article><h1>Big&amp;  news</h1><p>One <b>bold</b>\n word<p>Two<div class='comments'><p>First!</p></div>"
