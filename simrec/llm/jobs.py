@@ -10,6 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from simrec.llm.byte_pairs import encode_and_decode
+from simrec.llm.fill_middle import fill_in_middle_report
+from simrec.llm.fingerprints import fingerprint_stability
+from simrec.llm.lexical_search import best_documents
 from simrec.llm.line_dedup import remove_repeated_lines
 from simrec.llm.neighbours import nearest_by_product
 from simrec.llm.ngram_join import near_duplicate_documents
@@ -74,3 +77,18 @@ def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts, perplexity and verdict of every document."""
     return quality_report(_documents(spark, folder))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most, by a lexical search."""
+    return best_documents(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and digests of every document's fill-in-the-middle text and of the text restored from it."""
+    return fill_in_middle_report(_documents(spark, folder))
+
+
+def fingerprints_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, before and after a quarter of its text is replaced."""
+    return fingerprint_stability(_documents(spark, folder))
