@@ -2,8 +2,9 @@
 
 Three kinds are reported wherever they stand: assignments of a value to a secret's name (assign),
 access identifiers (access) and long hexadecimal runs (hex).  A bare key or a host name proves nothing
-by itself.  Such weak candidates are reported, as kinds key and endpoint, only within ``SCOPE``
-characters of an access identifier, the part that makes them a usable credential.
+by itself.  A usable credential has complementary parts: who (an identifier), with what (a key or an
+assigned value) and where (an endpoint).  So weak candidates, kinds key and endpoint, are reported only
+within ``SCOPE`` characters of a part that says something else.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ STRONG = [
 ]
 WEAK = [
     ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 0, 40),
-    ("endpoint", r"(?:https?://)?(?:[a-z0-9-]+\.)+(?:com|net|org|io|cloud)\b", 0, 4),
+    # Names have at most 127 labels of at most 63 characters; starting only at a name's beginning keeps the
+    # time in proportion to the text, whatever it holds.
+    ("endpoint", r"(?<![a-z0-9.-])(?:https?://)?(?:[a-z0-9-]{1,63}\.){1,126}(?:com|net|org|io|cloud)\b", 0, 4),
 ]
 KINDS = [kind for kind, *_ in [*STRONG, *WEAK]]
+#: What each linked kind tells of a credential.
+ROLES = {"access": "who", "assign": "what", "key": "what", "endpoint": "where"}
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -51,13 +56,17 @@ def _spans(found: DataFrame, kinds: list[tuple[str, str, int, int]]) -> DataFram
         "row", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
 
 
-def _linked(weak: DataFrame, access: DataFrame) -> DataFrame:
-    """Weak spans within ``SCOPE`` of an access identifier: an interval join by bins of that width."""
-    around = F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE))
-    scopes = access.select("row", (F.col("start") - SCOPE).alias("low"), (F.col("end") + SCOPE).alias("high"),
-                           F.explode(around).alias("bin"))
-    return weak.withColumn("bin", F.floor(F.col("start") / SCOPE)).join(scopes, ["row", "bin"]).where(
-        "start < high AND end > low").select("row", "kind", "start", "end").distinct()
+def _linked(weak: DataFrame, strong: DataFrame) -> DataFrame:
+    """Weak spans within ``SCOPE`` of a part with another role: an interval join by bins of that width.
+
+    Spans of one kind don't overlap, so a bin holds a bounded number of them."""
+    bins = lambda margin: F.explode(F.sequence(F.floor((F.col("start") - margin) / SCOPE), F.floor((F.col("end") + margin) / SCOPE)))
+    role = F.get(F.array(*[F.lit(ROLES.get(kind)) for kind in KINDS]), F.col("kind"))
+    scopes = strong.unionByName(weak).where(role.isNotNull()).select(
+        "row", role.alias("other"), (F.col("start") - SCOPE).alias("low"), (F.col("end") + SCOPE).alias("high"),
+        bins(SCOPE).alias("bin"))
+    return weak.withColumn("role", role).withColumn("bin", bins(0)).join(scopes, ["row", "bin"]).where(
+        "role != other AND start < high AND end > low").select("row", "kind", "start", "end").distinct()
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -70,13 +79,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     scanned = docs.select("doc_id", text.alias("text")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"),
-        *[_matches(F.col("text"), pattern, group).alias(kind) for kind, pattern, group, _ in STRONG],
-        *[F.when(F.col("text").rlike(STRONG[1][1]), _matches(F.col("text"), pattern, group)).alias(kind)
-          for kind, pattern, group, _ in WEAK])
+        *[_matches(F.col("text"), pattern, group).alias(kind) for kind, pattern, group, _ in [*STRONG, *WEAK]])
     found = saved(scanned, "secret-matches")
     strong = _spans(found, STRONG)
-    access = strong.where(F.col("kind") == KINDS.index("access"))
-    spans = strong.unionByName(_linked(_spans(found, WEAK), access))
+    spans = strong.unionByName(_linked(_spans(found, WEAK), strong))
     per_row = spans.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     names = F.array(*map(F.lit, KINDS))
@@ -103,10 +109,10 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     step = lambda a, s: F.struct(
         F.greatest(a["at"], s["end"]).alias("at"),
         F.when(s["start"] < a["at"], a["parts"]).otherwise(F.concat(a["parts"], F.array(
-            F.substring("text", (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")), F.lit(MASK),
+            F.substring(docs["text"], (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")), F.lit(MASK),
         ))).alias("parts"))
-    masked = F.aggregate("found", state, step, lambda a: F.concat(
-        F.array_join(a["parts"], ""), F.substring("text", (a["at"] + 1).cast("int"), F.length("text"))))
-    joined = docs.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked).alias("text")
+    masked = F.aggregate(spans["found"], state, step, lambda a: F.concat(
+        F.array_join(a["parts"], ""), F.substring(docs["text"], (a["at"] + 1).cast("int"), F.length(docs["text"]))))
+    joined = docs.join(spans, (docs["doc_id"] == spans["_doc"]) & (F.xxhash64(docs["text"]) == spans["_key"]), "left")
+    text = F.when(spans["found"].isNull(), docs["text"]).otherwise(masked).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
