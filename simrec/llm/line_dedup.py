@@ -30,6 +30,7 @@ from simrec.llm.words import line_bounds, mix, text_slices
 
 PERCENT = 75
 RANKED_WORDS = 1 << 18
+COUNTED_WORDS = 1 << 20
 #: Earlier lines of a group that all others are compared with: in large groups at first only a few.
 FEW_REFERENCES = 4
 FIRST_REFERENCES = 256
@@ -42,13 +43,26 @@ _WORDS_DDL = "print1 long, print2 long, n int, tokens array<long>"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent words of every few megabytes of text."""
+    """The most frequent words of a task's texts, counted slice by slice.
+
+    Rare words are let go whenever there are more than ``COUNTED_WORDS``, so counts may fall short."""
+    words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def merged(most: int) -> tuple[np.ndarray, np.ndarray]:
+        word, at = np.unique(np.concatenate([words, *(w for w, _ in waiting)]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([counts, *(c for _, c in waiting)]), len(word)).astype(np.int64)
+        top = np.argsort(-n, kind="stable")[:most]
+        return word[top], n[top]
+
     for batch in batches:
-        for _, _, data, bounds in text_slices(batch.column(0), 32 << 20):
-            word, n = np.unique(unit_shingles(data, bounds, 1)[1], return_counts=True)
-            top = np.argsort(-n, kind="stable")[:RANKED_WORDS]
-            top = top[n[top] > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(word[top].astype(np.int64)), pa.array(n[top])], names=["word", "n"])
+        for _, _, data, bounds in text_slices(batch.column(0)):
+            waiting.append(np.unique(unit_shingles(data, bounds, 1)[1], return_counts=True))
+            if len(waiting) == 8:
+                (words, counts), waiting = merged(COUNTED_WORDS), []
+    words, counts = merged(RANKED_WORDS)
+    often = counts > 1
+    yield pa.RecordBatch.from_arrays([pa.array(words[often].astype(np.int64)), pa.array(counts[often])], names=["word", "n"])
 
 
 def _ranked_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -204,11 +218,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     of several matching lines.  Matches are judged on the input, not on what is left.  A null text
     stays null, and a text that loses every line becomes empty.  Rows that repeat a doc_id count as
     one document: a line number removed for one is removed for all."""
-    columns = [c for c in docs.columns if c != "n_removed"]
     removed = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("part")).alias("removed"))
-    joined = docs.select(*columns).join(removed.withColumnRenamed("doc_id", "removed_from"),
-                                        F.col("doc_id") == F.col("removed_from"), "left")
-    changed = F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed")
-    text = _cut_lines("text", "removed").alias("text")
-    return joined.select(*[text if c == "text" else c for c in columns], changed)
+        F.array_sort(F.collect_set("part")).alias("removed")).select(F.col("doc_id").alias("removed_from"), "removed")
+    joined = docs.join(removed, docs["doc_id"] == removed["removed_from"], "left")
+    changed = F.coalesce(F.size(removed["removed"]), F.lit(0)).cast("long").alias("n_removed")
+    text = _cut_lines(docs["text"], removed["removed"]).alias("text")
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns if c != "n_removed"], changed)

@@ -53,7 +53,10 @@ def unit_shingles(data: np.ndarray, bounds: np.ndarray, width: int,
     end = np.concatenate([first + width, at[few + 1]])
     unit = np.concatenate([unit, few]).astype(np.uint64)
     token = range_hashes(words, begin, end) >> (np.uint64(64) - _TOKEN_BITS)
-    order = np.argsort((unit << np.uint64(43)) | (token >> np.uint64(5)), kind="stable")
+    if len(at) <= 1 << 21:
+        order = np.argsort((unit << np.uint64(43)) | (token >> np.uint64(5)), kind="stable")
+    else:
+        order = np.lexsort((token, unit))
     unit, token = unit[order].astype(np.int64), token[order]
     new = np.ones(len(unit), dtype=bool)
     new[1:] = (unit[1:] != unit[:-1]) | (token[1:] != token[:-1])
