@@ -7,8 +7,8 @@ micro-batch that saw it.  A row of the update output is a *new* request exactly
 timestamps are the current batch's: later deliveries of an answered request update the
 state but are not answered again, however late they arrive, so no watermark is needed.
 
-``foreachBatch`` answers the new requests against the model (built once before the stream
-starts) and writes results and errors under ``batch_id=<n>/attempt=<tag>``.  A micro-batch
+``foreachBatch`` looks the new requests up among answers that were stored before the stream
+started (nothing is scored in a batch) and writes results and errors under ``batch_id=<n>/attempt=<tag>``.  A micro-batch
 replayed after a failure reuses its recorded timestamp, so every attempt of a batch holds the
 same rows; readers keep one committed attempt per batch.  Nothing is ever deleted, and with
 the checkpoint every request is answered exactly once across stops and restarts.
@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simrec.config import DEPLOYED, REQUEST_SCHEMA, Preset
+from simrec.operators import catalog as cat
+from simrec.operators import requests as rq
 from simrec.plans import serve
-from simrec.plans.model import Model, build_model
+from simrec.plans.model import build_model, deployed_corpus, items_of
 from simrec.session import job_dir
-from simrec.sources.tables import fresh_dir, read_catalog, table_path
+from simrec.sources.tables import fresh_dir, read_catalog, table_path, write_and_read
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
@@ -52,6 +54,10 @@ class StreamPaths:
     def errors(self) -> str:
         return os.path.join(self.root, "errors")
 
+    @property
+    def requests(self) -> str:
+        return os.path.join(self.root, "requests")
+
     @property
     def committed(self) -> str:
         return os.path.join(self.root, "committed")
@@ -69,9 +75,11 @@ def first_deliveries(log: DataFrame) -> DataFrame:
 
 
 def _write_batch(ans: serve.Answers, paths: StreamPaths, batch_id: int) -> None:
-    """Write both tables of a batch, then the record that makes this attempt count."""
+    """Write the tables of a batch, then the record that makes this attempt count."""
     attempt = "a" + uuid.uuid4().hex  # a letter first: never read back as a number
     for df, path in ((ans.results, paths.results), (ans.errors, paths.errors)):
+        if df is None:
+            continue
         df.write.mode("errorifexists").parquet(
             os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
     done = ans.errors.sparkSession.createDataFrame(
@@ -88,24 +96,23 @@ def _committed(df: DataFrame, commits: DataFrame) -> DataFrame:
         BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
-def answer_micro_batch(model: Model, paths: StreamPaths):
+def answer_micro_batch(stored: serve.StoredAnswers, paths: StreamPaths):
     """The ``foreachBatch`` function serving the requests first seen in one micro-batch."""
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        fresh = updates.where(F.col("first_batch_at") == F.col("last_batch_at")).select(
-            "request_id", "first.title", "first.requested_at", "first.received_at"
-        )
-        ans = serve.answer(model, fresh)
-        _write_batch(ans, paths, batch_id)
+        fresh = updates.where(F.col("first_batch_at") == F.col("last_batch_at")).select("request_id", "first.title")
+        # Written once: the state is updated once, and the planner knows the size of the batch.
+        asked = write_and_read(fresh, fresh_dir(paths.requests, f"batch-{batch_id}"))
+        _write_batch(serve.look_up(stored, asked), paths, batch_id)
 
     return run
 
 
-def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
+def serve_stream(spark: SparkSession, stored: serve.StoredAnswers, source: str, out_dir: str,
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                  available_now: bool = True, state_partitions: int | None = None):
     """Start serving requests from the Parquet files in the folder ``source`` whose names
-    match ``file_glob``.
+    match ``file_glob``, from answers that ``serve.store_answers`` wrote.
 
     With ``available_now`` the query processes what is there and stops; otherwise it keeps
     polling for new files.  ``state_partitions`` sets how many partitions the per-request
@@ -118,7 +125,7 @@ def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
     updates = first_deliveries(reader.parquet(source))
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(answer_micro_batch(model, paths))
+        .foreachBatch(answer_micro_batch(stored, paths))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -135,18 +142,19 @@ def serve_stream(spark: SparkSession, model: Model, source: str, out_dir: str,
         spark.conf.set(key, before)
 
 
+def _read_committed(spark: SparkSession, paths: StreamPaths, table: str) -> DataFrame:
+    commits = spark.read.parquet(paths.committed).groupBy(BATCH_COLUMN).agg(
+        F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return _committed(spark.read.parquet(table), commits)
+
+
 def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(results, errors) written by a server so far, without the batch column."""
     paths = StreamPaths(out_dir)
-    commits = spark.read.parquet(paths.committed).groupBy(BATCH_COLUMN).agg(
-        F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return _committed(spark.read.parquet(paths.results), commits), _committed(spark.read.parquet(paths.errors), commits)
+    return _read_committed(spark, paths, paths.results), _read_committed(spark, paths, paths.errors)
 
 
-def _run(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> str:
-    root = job_dir(spark, "stream_recommend", folder)
-    model = build_model(spark, read_catalog(spark, folder), preset,
-                        fresh_dir(os.path.join(root, "models"), f"model_{preset.name}"))
+def _run(spark: SparkSession, folder: str, root: str, stored: serve.StoredAnswers) -> StreamPaths:
     # More state partitions than cores only adds per-batch overhead.
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                      spark.sparkContext.defaultParallelism)
@@ -154,19 +162,30 @@ def _run(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> str:
     log = table_path(folder, "title_requests")
     parts = os.path.basename(os.path.dirname(spark.read.parquet(log).inputFiles()[0])) == os.path.basename(log)
     server = fresh_dir(root, "server")
-    query = serve_stream(spark, model, log if parts else folder, server,
+    query = serve_stream(spark, stored, log if parts else folder, server,
                          file_glob="*.parquet" if parts else os.path.basename(log), state_partitions=partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return server
+    return StreamPaths(server)
 
 
-def stream_recommend(spark: SparkSession, folder: str) -> DataFrame:
+def stream_recommend(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> DataFrame:
     """Serve the folder's request log as a stream; returns every result written so far."""
-    return read_outputs(spark, _run(spark, folder))[0]
-
-
-def stream_request_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Serve the folder's request log as a stream; returns every rejected request so far."""
-    return read_outputs(spark, _run(spark, folder))[1]
+    root = job_dir(spark, "stream_recommend", folder)
+    path = fresh_dir(os.path.join(root, "models"), f"model_{preset.name}")
+    model = build_model(spark, read_catalog(spark, folder), preset, path)
+    paths = _run(spark, folder, root, serve.store_answers(model, path))
+    return _read_committed(spark, paths, paths.results)
+
+
+def stream_request_errors(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> DataFrame:
+    """Serve the folder's request log as a stream; returns every rejected request so far.
+
+    Only the titles that resolve are needed for it, so no model is built."""
+    root = job_dir(spark, "stream_request_errors", folder)
+    cleaned = write_and_read(cat.clean_catalog(read_catalog(spark, folder)), os.path.join(fresh_dir(root), "cleaned"))
+    index = rq.title_index(items_of(deployed_corpus(cleaned, preset)), preset).select("title")
+    titles = write_and_read(index, os.path.join(fresh_dir(root), "titles"))
+    paths = _run(spark, folder, root, serve.StoredAnswers(preset, titles))
+    return _read_committed(spark, paths, paths.errors)

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from simrec.config import DEPLOYED
+from simrec.config import DEPLOYED, STAGED
+from simrec.operators.requests import one_per_request
 from simrec.plans import serve
 from simrec.plans.model import build_model
 from simrec.sources.tables import read_catalog, read_requests
@@ -14,6 +16,7 @@ from simrec.streaming.server import read_outputs, serve_stream
 
 def test_restart_neither_loses_nor_repeats(spark, tiny, scratch_dir):
     model = build_model(spark, read_catalog(spark, tiny), DEPLOYED, os.path.join(scratch_dir, "model"))
+    stored = serve.store_answers(model, os.path.join(scratch_dir, "stored"))
     log = read_requests(spark, tiny)
     src = os.path.join(scratch_dir, "log")
     # Three arrival files; deliveries of one request may fall in different files.
@@ -30,13 +33,13 @@ def test_restart_neither_loses_nor_repeats(spark, tiny, scratch_dir):
 
     deliver(1)
     # The first start fixes the state partitioning; restarts keep it from the checkpoint.
-    serve_stream(spark, model, inbox, out, state_partitions=3).awaitTermination()
+    serve_stream(spark, stored, inbox, out, state_partitions=3).awaitTermination()
     first_results, _ = read_outputs(spark, out)
     assert first_results.count() > 0
     deliver(2)
     deliver(3)
-    serve_stream(spark, model, inbox, out, max_files_per_trigger=1, state_partitions=5).awaitTermination()
-    serve_stream(spark, model, inbox, out).awaitTermination()  # nothing new: no repeats
+    serve_stream(spark, stored, inbox, out, max_files_per_trigger=1, state_partitions=5).awaitTermination()
+    serve_stream(spark, stored, inbox, out).awaitTermination()  # nothing new: no repeats
     results, errors = read_outputs(spark, out)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     batch = serve.answer(model, log)
@@ -76,3 +79,44 @@ def test_a_title_without_results_has_an_empty_body(spark, tiny, scratch_dir):
     title = model.items.first().title
     log = read_requests(spark, tiny).limit(1).withColumn("title", F.lit(title))
     assert [r.body for r in serve.response_bodies(serve.answer(model, log)).collect()] == ["[]"]
+
+
+def test_staged_stream_equals_the_batch(spark, tiny):
+    from simrec.plans.jobs import recommend_batch_staged, request_errors_staged
+    from simrec.streaming.server import stream_recommend, stream_request_errors
+
+    want = recommend_batch_staged(spark, tiny)
+    got = stream_recommend(spark, tiny, STAGED).select(*want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    errors = request_errors_staged(spark, tiny)
+    assert sorted(map(tuple, stream_request_errors(spark, tiny, STAGED).select(*errors.columns).collect())) == sorted(
+        map(tuple, errors.collect()))
+
+
+def test_a_batch_reads_stored_answers_only(spark, tiny, scratch_dir):
+    model = build_model(spark, read_catalog(spark, tiny), DEPLOYED, os.path.join(scratch_dir, "model"))
+    stored = serve.store_answers(model, os.path.join(scratch_dir, "stored"))
+    asked = one_per_request(read_requests(spark, tiny))
+    asked.write.parquet(os.path.join(scratch_dir, "asked"))
+    found = serve.look_up(stored, spark.read.parquet(os.path.join(scratch_dir, "asked")))
+    read = {f for table in (found.results, found.errors) for f in table.inputFiles()}
+    assert read and all("/stored/answers/" in f or "/asked/" in f for f in read)
+
+
+@pytest.mark.parametrize("title", ["the trending one", "junk that resolves to nothing"])
+def test_a_title_with_half_of_all_requests_is_spread(spark, scratch_dir, title):
+    session = spark.newSession()
+    for key, value in {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "8"}.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    n = 8000
+    session.range(0, n, 1, 8).select(
+        F.col("id").alias("request_id"), F.when(F.col("id") % 2 == 0, title).otherwise(F.concat(F.lit("t"), "id")).alias("title"),
+    ).write.parquet(os.path.join(scratch_dir, "asked"))
+    asked = session.read.parquet(os.path.join(scratch_dir, "asked"))
+    titles = asked.where("request_id % 3 > 0 AND title != 'junk that resolves to nothing'").select("title").distinct()
+    answer = F.array(F.struct(F.lit(1).alias("rank"), F.lit("found").alias("title")))
+    found = serve.look_up(serve.StoredAnswers(DEPLOYED, titles.withColumn("answer", answer)), asked)
+    sizes = lambda df: [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    results, errors = sizes(found.results), sizes(found.errors)
+    assert sum(results) + sum(errors) == n
+    assert max(results) < 1.5 * n / 8 and max(errors) < 1.5 * n / 8
