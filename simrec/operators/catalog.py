@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from simrec.config import CATALOG_COLUMNS, NA_MARKERS, TEXT_COLUMNS
 from simrec.functions import missing_to_null, nan_to_null
 from simrec.operators.ordering import running_total
+from simrec.session import workspace
+from simrec.sources.tables import fresh_dir, write_and_read
 
 
 def apply_na_markers(raw: DataFrame, markers=NA_MARKERS) -> DataFrame:
@@ -42,16 +44,25 @@ def _first_row_per_id(complete: DataFrame) -> DataFrame:
     return complete.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("row_ord").alias("row_ord"))
 
 
+def _later_rows(complete: DataFrame) -> DataFrame:
+    """row_ord of every complete row whose id an earlier one has.  Reads only narrow columns."""
+    ids = complete.where(F.col("id").isNotNull()).select("id", "row_ord")
+    repeated = ids.groupBy("id").agg(F.min("row_ord").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return ids.join(repeated, "id").where("row_ord > first").select("row_ord")
+
+
 def clean_catalog(raw: DataFrame) -> DataFrame:
     """One row per movie id: the earliest line that has a title and an overview.
 
     Lines without a title or overview are dropped first, so they never count as the first
     line of their id; lines with a null id are dropped too.  Values stay verbatim apart from
-    the missing-value markers."""
+    the missing-value markers.
+
+    The few rows to drop are found and written when this is called.  The planner then knows their
+    size and broadcasts them if it can, so the texts of the kept rows are not shuffled."""
     complete = drop_incomplete(raw)
-    keep = _first_row_per_id(complete).select("row_ord")
-    # row_ord is unique, so this semi-join is skew-free whatever the id distribution.
-    return complete.join(keep, "row_ord", "left_semi").select(*CATALOG_COLUMNS)
+    drop = write_and_read(_later_rows(complete), fresh_dir(workspace(raw.sparkSession), "later-rows"))
+    return complete.where(F.col("id").isNotNull()).join(drop, "row_ord", "left_anti").select(*CATALOG_COLUMNS)
 
 
 def catalog_rejects(raw: DataFrame) -> DataFrame:

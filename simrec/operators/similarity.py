@@ -254,6 +254,18 @@ def pairs_above(weights: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def equal_vectors(weights: DataFrame) -> DataFrame:
+    """id, first_id: the smallest id whose vector equals the item's, for every item with a vector.
+
+    A vector is compared by its number of terms and two 64-bit digests of its (term_id, weight) entries,
+    each combined by exclusive or, so thousands of equal items never meet in pairs."""
+    entry = lambda *salt: F.bit_xor(F.xxhash64("term_id", "weight", *salt))
+    digests = weights.groupBy("id").agg(
+        F.count("*").alias("n"), entry().alias("one"), entry(F.lit("other")).alias("other"))
+    first = digests.groupBy("n", "one", "other").agg(F.min("id").alias("first_id"))
+    return digests.join(first, ["n", "one", "other"]).select("id", "first_id")
+
+
 def contributions(weights: DataFrame, pairs: DataFrame, top: int = 3) -> DataFrame:
     """query_id, id, term_rank, term, contribution: the ``top`` shared terms of each pair.
 

@@ -24,10 +24,10 @@ from simrec.operators import similarity as sim
 from simrec.operators import soup as sp
 from simrec.operators import tfidf
 from simrec.plans import register, serve
-from simrec.plans.model import Model, build_model, deployed_corpus, items_of, vectorize_soups
+from simrec.plans.model import Model, build_from_cleaned, build_model, deployed_corpus, items_of, vectorize_soups
 from simrec.session import job_dir
 from simrec.sources import csv as csv_io
-from simrec.sources.tables import fresh_dir, read_catalog, read_requests, read_soups, write_and_read
+from simrec.sources.tables import fresh_dir, read_catalog, read_requests, read_soups, write_and_count, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,19 @@ def _released(spark: SparkSession, folder: str, job: str, preset: Preset) -> Mod
     return model
 
 
+def _publish(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a table and make it the folder's current one of that name, in place of any earlier one."""
+    path = _out(spark, folder, name, name)
+    written = write_and_read(df, path)
+    register.record(spark, register.of_folder(spark, folder), name, path)
+    return written
+
+
+def _current(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The folder's current table of that name; LookupError if no run has left one."""
+    return spark.read.parquet(register.live_path(spark, register.of_folder(spark, folder), name))
+
+
 def _out(spark: SparkSession, folder: str, job: str, table: str) -> str:
     """A new path for one output table of one run of a job."""
     return os.path.join(fresh_dir(job_dir(spark, job, folder)), table)
@@ -92,8 +105,8 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per movie id, earliest complete line kept; written as the ``cleaned`` table."""
-    return write_and_read(_cleaned(spark, folder), _out(spark, folder, "clean_catalog", "cleaned"))
+    """One row per movie id, earliest complete line kept; becomes the current ``cleaned`` table."""
+    return _publish(spark, folder, "cleaned", _cleaned(spark, folder))
 
 
 def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,22 +133,22 @@ def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column counts after each build stage of both presets."""
+    """Row and column counts after each build stage of both presets, taken while the tables are written."""
     raw = read_catalog(spark, folder)
-    cleaned = cat.clean_catalog(raw).cache()
-    deployed = _model(spark, folder, "stage_stats", DEPLOYED)
-    staged = _model(spark, folder, "stage_stats", STAGED)
+    run = fresh_dir(job_dir(spark, "stage_stats", folder))
+    cleaned, n_cleaned = write_and_count(cat.clean_catalog(raw), os.path.join(run, "cleaned"))
+    built = {p.name: build_from_cleaned(spark, cleaned, p, os.path.join(run, f"model_{p.name}")).params.first()
+             for p in (DEPLOYED, STAGED)}
     n_cols = len([c for c in raw.columns if c != "row_ord"])
-    capped_cols = n_cols - 1  # the deployed build does not read original_language
+    deployed, staged = built[DEPLOYED.name], built[STAGED.name]
     rows = [
-        ("raw", raw.count(), n_cols),
-        ("cleaned", cleaned.count(), n_cols),
-        ("capped", deployed.items.count(), capped_cols),
-        ("soup", spark.read.parquet(os.path.join(staged.path, "soups")).count(), 5),
-        ("matrix_deployed", deployed.items.count(), deployed.vocab.count()),
-        ("matrix_staged", staged.items.count(), staged.vocab.count()),
+        ("raw", raw.count(), n_cols),  # from the files' footers
+        ("cleaned", n_cleaned, n_cols),
+        ("capped", deployed["n_items"], n_cols - 1),  # the deployed build does not read original_language
+        ("soup", staged["n_items"], 5),
+        ("matrix_deployed", deployed["n_items"], deployed["vocab_size"]),
+        ("matrix_staged", staged["n_items"], staged["vocab_size"]),
     ]
-    cleaned.unpersist()
     return spark.createDataFrame(rows, "stage string, n_rows bigint, n_cols bigint")
 
 
@@ -158,9 +171,28 @@ def soup_deployed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def make_soup_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged soup table of every cleaned movie; written as the ``soups`` table."""
-    soups = sp.soup_table(_cleaned(spark, folder), STAGED.soup_order)
-    return write_and_read(soups, _out(spark, folder, "make_soup_staged", "soups"))
+    """Staged soup table of every cleaned movie; becomes the current ``soups`` table."""
+    return _publish(spark, folder, "soups", sp.soup_table(_cleaned(spark, folder), STAGED.soup_order))
+
+
+def soup_from_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged soups of the current ``cleaned`` table, as clean_catalog last left it; become the current ``soups``."""
+    return _publish(spark, folder, "soups", sp.soup_table(_current(spark, folder, "cleaned"), STAGED.soup_order))
+
+
+def vectorize_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged vectorizing of the current ``soups`` table; the model becomes the current staged one."""
+    path = fresh_dir(job_dir(spark, "vectorize_current", folder), "model_staged")
+    model = vectorize_soups(spark, _current(spark, folder, "soups"), STAGED, path)
+    register.record(spark, register.of_folder(spark, folder), STAGED.name, path)
+    return model.weights.select("id", "term", "weight")
+
+
+def build_model_by_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged build as three separate steps, each reading the current table that the last one left."""
+    clean_catalog(spark, folder)
+    soup_from_cleaned(spark, folder)
+    return vectorize_current(spark, folder)
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +272,8 @@ def zero_vector_items(spark: SparkSession, folder: str) -> DataFrame:
     """Indexed movies whose vector is empty, with their token count."""
     m = _model(spark, folder, "zero_vector_items", DEPLOYED)
     empty = m.items.join(m.weights.select("id"), "id", "left_anti").select("id", "title")
-    toks = tfidf.tokens(_deployed_soups(spark, folder))
+    corpus = spark.read.parquet(os.path.join(m.path, "corpus")).join(empty, "id", "left_semi")
+    toks = tfidf.tokens(sp.with_soup(corpus, DEPLOYED.soup_order).select("id", "soup"))
     return empty.join(toks, "id").select("id", "title", F.size("tokens").cast("int").alias("n_tokens"))
 
 
@@ -284,7 +317,7 @@ def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Seed of each request under both presets (null when unresolved)."""
-    cleaned = _cleaned(spark, folder)
+    cleaned = _written_cleaned(spark, folder)
     reqs = rq.one_per_request(read_requests(spark, folder))
     dep_items = items_of(deployed_corpus(cleaned, DEPLOYED))
     stg_items = items_of(cleaned)
@@ -393,7 +426,7 @@ def recommend_stored(spark: SparkSession, folder: str, title=..., top_n: int | N
     """Movies most like one title, from the folder's current stored model, without building one.
 
     The current model is the last one that a build_model job finished for this folder."""
-    path = register.live_model(spark, register.of_folder(spark, folder), preset)
+    path = register.live_path(spark, register.of_folder(spark, folder), preset)
     return _single(spark, folder, "recommend_stored", Model.load(spark, path), title, top_n)
 
 
@@ -536,9 +569,14 @@ def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of deployed items linked transitively by near-identical vectors."""
     m = _model(spark, folder, "near_duplicate_groups", DEPLOYED)
+    run = fresh_dir(job_dir(spark, "near_duplicate_groups", folder))
+    same = write_and_read(sim.equal_vectors(m.weights), os.path.join(run, "equal"))
+    distinct = m.weights.join(same.where("id = first_id"), "id", "left_semi")
     pairs = write_and_read(
-        sim.pairs_above(m.weights, NEAR_DUPLICATE_THRESHOLD),
-        _out(spark, folder, "near_duplicate_groups", "pairs"))
-    comp = graph.connected_components(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+        sim.pairs_above(distinct, NEAR_DUPLICATE_THRESHOLD).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")),
+        os.path.join(run, "pairs"))
+    # Each further item with an equal vector is one edge to the first of them.
+    comp = graph.connected_components(
+        pairs.unionByName(same.where("id != first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))))
     size = comp.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return comp.join(size, "group_id").select("id", "group_id", "group_size")

@@ -24,7 +24,7 @@ from simrec.operators import catalog as cat
 from simrec.operators import soup as sp
 from simrec.operators import tfidf
 from simrec.session import checkpoint_dir
-from simrec.sources.tables import write_and_read, write_table
+from simrec.sources.tables import write_and_count, write_and_read, write_table
 
 ITEM_COLUMNS = ("id", "title", "poster_path", "popularity", "row_ord")
 
@@ -72,23 +72,21 @@ def items_of(rows: DataFrame) -> DataFrame:
 
 def fit(spark: SparkSession, items: DataFrame, corpus: DataFrame, preset: Preset, path: str,
         stop_words=ENGLISH_STOP_WORDS) -> Model:
-    """Fit TF-IDF on ``corpus`` (id, soup), write the model tables and load them back.
+    """Fit TF-IDF on ``corpus`` (id, soup; a row for each of ``items``), write the model tables and load them back.
 
     Raises ``EmptyVocabularyError`` when no term survives stop-word removal."""
     checkpoint_dir(spark)
-    items = write_and_read(items.select(*ITEM_COLUMNS), os.path.join(path, "items"))
-    n_items = corpus.count()
+    items, n_items = write_and_count(items.select(*ITEM_COLUMNS), os.path.join(path, "items"))
     # tf feeds both the vocabulary and the weights; a reliable checkpoint keeps its id
     # partitioning and means a lost executor never re-tokenizes the corpus.
     tf = tfidf.term_counts(corpus, "soup", stop_words).checkpoint(eager=True)
-    vocab = write_and_read(
+    vocab, vocab_size = write_and_count(
         tfidf.vocabulary(tfidf.term_stats(tf), preset.max_features, n_items),
         os.path.join(path, "vocab"),
     )
-    vocab_size = vocab.count()
     if vocab_size == 0:
         raise tfidf.EmptyVocabularyError("empty vocabulary: no term survives stop-word removal")
-    weights = write_and_read(tfidf.weights(tf, vocab), os.path.join(path, "weights"))
+    weights, n_weights = write_and_count(tfidf.weights(tf, vocab), os.path.join(path, "weights"))
     params = spark.createDataFrame(
         [(
             preset.name,
@@ -97,7 +95,7 @@ def fit(spark: SparkSession, items: DataFrame, corpus: DataFrame, preset: Preset
             preset.max_features,
             preset.row_cap,
             len(stop_words),
-            weights.count(),
+            n_weights,
         )],
         "preset string, n_items bigint, vocab_size bigint, max_features int, row_cap int, "
         "stop_words int, n_weights bigint",
@@ -113,7 +111,11 @@ def build_model(spark: SparkSession, raw: DataFrame, preset: Preset, path: str)
 
     The cleaned catalog is written next to the model, so the raw one is cleaned once; the staged
     preset also writes its ``soups``."""
-    cleaned = write_and_read(cat.clean_catalog(raw), os.path.join(path, "cleaned"))
+    return build_from_cleaned(spark, write_and_read(cat.clean_catalog(raw), os.path.join(path, "cleaned")), preset, path)
+
+
+def build_from_cleaned(spark: SparkSession, cleaned: DataFrame, preset: Preset, path: str) -> Model:
+    """``build_model`` from a catalog that is already cleaned and written."""
     if preset.row_cap is None:
         soups = write_and_read(sp.soup_table(cleaned, preset.soup_order), os.path.join(path, "soups"))
         items = items_of(cleaned)

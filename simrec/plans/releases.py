@@ -88,13 +88,13 @@ def answer_from_releases(spark: SparkSession, records: str, requests: DataFrame,
     asked = rq.distinct_requests(requests)
     results, errors = [], []
     for release in register.releases(spark, records).selectExpr(
-            "model", "path", "unix_micros(live_from) AS since", "unix_micros(live_until) AS until").collect():
+            "name", "path", "unix_micros(live_from) AS since", "unix_micros(live_until) AS until").collect():
         arrived = F.unix_micros("first_received_at")
         own = asked.where(arrived >= release["since"])
         if release["until"] is not None:
             own = own.where(arrived < release["until"])
         found = serve.answer_requests(Model.load(spark, release["path"]), own.select("request_id", "title"), top_n)
-        name = F.lit(release["model"]).alias("model")
+        name = F.lit(release["name"]).alias("model")
         results.append(found.results.select("request_id", name, "rank", "title", "poster", "link", "score"))
         errors.append(found.errors.select("request_id", name, "error"))
     return reduce(DataFrame.unionByName, results), reduce(DataFrame.unionByName, errors)

@@ -9,6 +9,7 @@ numeric columns are cast with ``try_cast`` so a stray value becomes null instead
 from __future__ import annotations
 
 import functools
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,14 +63,35 @@ def _file_order_row_ord(df: DataFrame) -> DataFrame:
             .drop("_file", "_pos", "_start", "_base"))
 
 
+def _first_lines(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """The files by their first line, from one pass in which the executors read them.
+
+    Only the block at a file's beginning is looked at.  A first line that ends inside quotes doesn't tell
+    the whole header, so its files stay apart; an empty file has no line."""
+    lines = spark.read.text(files).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        "value", F.monotonically_increasing_id().alias("at"))
+    found = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("line")).collect()
+    groups: dict[str, list[str]] = {}
+    for file, line in sorted((unquote(file), line) for file, line in found):
+        groups.setdefault(line if line.count('"') % 2 == 0 else file, []).append(file)
+    return groups
+
+
 def _by_header(spark: SparkSession, path: str, required: tuple[str, ...]) -> DataFrame:
     """Every CSV file under ``path`` with its cells bound by its own header, and its path as _file.
 
-    One read takes its column order from one file, so files are read in groups of equal headers."""
+    One read takes its column order from one file, so files are read in groups of equal headers.  An
+    empty file has no header and so lacks every column."""
     reader = spark.read.options(**_READ_OPTIONS).option("inferSchema", "false")
+    files = sorted(map(unquote, spark.read.option("pathGlobFilter", "*.csv").text(path).inputFiles()))
+    alike = _first_lines(spark, files) if len(files) > 1 else {"": files} if files else {}
+    known = {file for group in alike.values() for file in group}
+    if files and len(known) < len(files):
+        raise MissingColumnError(f"{len(files) - len(known)} of {len(files)} CSV files under {path} are empty")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.option("pathGlobFilter", "*.csv").text(path).inputFiles()):
-        groups.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    for group in alike.values():
+        groups.setdefault(tuple(reader.csv(group[0]).columns), []).extend(group)
     for header, files in groups.items():
         missing = [c for c in required if c not in header]
         if missing:

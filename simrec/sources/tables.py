@@ -6,7 +6,8 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from simrec.config import CATALOG_COLUMNS, REQUEST_SCHEMA
 
@@ -46,6 +47,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_and_count(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``write_and_read``, and the number of rows, counted on their way into the table."""
+    counted = Observation()
+    written = write_and_read(df.observe(counted, F.count(F.lit(1)).alias("n")), path)
+    return written, counted.get.get("n", 0)
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and continue from the written copy, which cuts the lineage there."""
     write_table(df, path)

@@ -136,9 +136,9 @@ def test_suggest_genres(spark, tiny, new):
 
 def test_a_title_is_answered_from_the_last_stored_model(spark, tiny, new, monkeypatch):
     jobs.build_model_deployed(spark, tiny)
-    first = register.live_model(spark, register.of_folder(spark, tiny), "deployed")
+    first = register.live_path(spark, register.of_folder(spark, tiny), "deployed")
     jobs.build_model_deployed(spark, tiny)
-    second = register.live_model(spark, register.of_folder(spark, tiny), "deployed")
+    second = register.live_path(spark, register.of_folder(spark, tiny), "deployed")
     assert first != second
     monkeypatch.delattr(jobs, "build_model")
     title = next(iter(new.seeds))
@@ -150,6 +150,6 @@ def test_a_release_that_is_not_live_yet_does_not_serve(spark, scratch_dir):
     path = os.path.join(scratch_dir, "register")
     register.record(spark, path, "deployed", "a")
     register.record(spark, path, "deployed", "b", datetime(2999, 1, 1, tzinfo=timezone.utc))
-    assert register.live_model(spark, path, "deployed") == "a"
+    assert register.live_path(spark, path, "deployed") == "a"
     with pytest.raises(LookupError):
-        register.live_model(spark, path, "staged")
+        register.live_path(spark, path, "staged")

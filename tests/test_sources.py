@@ -75,3 +75,25 @@ def test_each_csv_file_binds_by_its_own_header(spark, scratch_dir):
         out.write("id,title\n3,short\n")
     with pytest.raises(MissingColumnError):
         read_catalog_csv(spark, scratch_dir)
+
+
+def test_many_files_are_bound_by_their_headers_in_few_jobs(spark, scratch_dir):
+    """Three column orders over 300 files, in a folder with a space in its name."""
+    folder = os.path.join(scratch_dir, "the dump")
+    os.makedirs(folder)
+    names = ["row_ord", "id", "title", "overview", "genres", "keywords", "original_language", "popularity", "poster_path"]
+    orders = [names, names[::-1], [*names[4:], *names[:4]]]
+    for i in range(300):
+        cells = {n: f"{n} {i}, \"\"quoted\"\"" for n in names} | {"row_ord": i, "id": 1000 + i, "popularity": i / 2}
+        order = orders[i % 3]
+        with open(os.path.join(folder, f"part-{i:03}.csv"), "w") as out:
+            out.write(",".join(order) + "\n" + ",".join(f'"{cells[n]}"' for n in order) + "\n")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("headers", "headers")
+    table = read_catalog_csv(spark, folder)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(tracker.getJobIdsForGroup("headers")) < 30
+    got = {r.row_ord: r for r in table.collect()}
+    assert len(got) == 300
+    assert all(r.id == 1000 + i and r.title == f'title {i}, "quoted"' and r.popularity == i / 2
+               and r.poster_path == f'poster_path {i}, "quoted"' for i, r in got.items())
