@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simrec.config import MISSING_TITLE_ERROR, Preset
@@ -109,6 +109,23 @@ def near_miss_titles(requests: DataFrame, items: DataFrame, preset: Preset) -> D
     )
 
 
+def completions(titles: DataFrame, requests: DataFrame, top: int = 10) -> DataFrame:
+    """typed, rank, title, n_requests: the most requested titles that begin with each text a user may type.
+
+    ``titles`` has distinct titles, ``requests`` one row per request.  Case and white space before a title
+    don't count.  Equally requested titles are in code-point order.  A short text matches a large share of
+    all titles, so every task keeps only its best ones before the shuffle."""
+    asked = requests.groupBy("title").agg(F.count("*").alias("n_requests"))
+    form = F.lower(F.regexp_replace("title", r"^\p{IsWhite_Space}+", ""))
+    forms = titles.select("title", form.alias("form")).join(asked, "title", "left").where("form != ''").select(
+        "title", "form", F.coalesce("n_requests", F.lit(0)).cast("long").alias("n_requests"))
+    typed = forms.select("*", F.explode(F.sequence(F.lit(1), F.length("form"))).alias("length")).select(
+        F.col("form").substr(F.lit(1), F.col("length")).alias("typed"), "title", "n_requests")
+    order = Window.partitionBy("typed").orderBy(F.desc("n_requests"), "title")
+    return typed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "typed", "rank", "title", "n_requests")
+
+
 def latency_report(log: DataFrame) -> DataFrame:
     """Per hour of day of sending (UTC): requests, deliveries, repeated deliveries and the
     50th, 95th and 100th percentile of the delay from sending to first arrival (ms)."""

@@ -344,6 +344,13 @@ def near_miss_titles(spark: SparkSession, folder: str) -> DataFrame:
     return rq.near_miss_titles(reqs, items_of(_corpus_rows(spark, folder)), DEPLOYED)
 
 
+def complete_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested titles for everything a user may have typed so far; written as ``completions``."""
+    reqs = rq.one_per_request(read_requests(spark, folder))
+    titles = rq.title_index(items_of(_corpus_rows(spark, folder)), DEPLOYED).select("title")
+    return write_and_read(rq.completions(titles, reqs), _out(spark, folder, "complete_titles", "completions"))
+
+
 def title_popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Daily demand per catalog title next to its popularity rank, titles beyond the cap included."""
     cleaned = _written_cleaned(spark, folder)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simrec.config import DEPLOYED
+from simrec.functions import parse_tag_cell
 from simrec.operators import catalog as cat
 from simrec.operators import requests as rq
 from simrec.operators import similarity as sim
 from simrec.operators import soup as sp
 from simrec.operators import tfidf
-from simrec.plans import register, serve
+from simrec.plans import jobs, register, serve
 from simrec.plans.model import Model, build_model, deployed_corpus
 from simrec.session import job_dir
 from simrec.sources.tables import fresh_dir, read_catalog, read_requests, write_and_read
@@ -26,6 +27,8 @@ from simrec.sources.tables import fresh_dir, read_catalog, read_requests, write_
 log = logging.getLogger(__name__)
 
 REDEPLOYED_AT = datetime(2026, 6, 16, tzinfo=timezone.utc)
+#: Share of a column's cells that a new dump may lose before an alarm.
+MOST_LOST = 0.05
 ALWAYS = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -149,3 +152,40 @@ def fold_in_new_movies(spark: SparkSession, folder: str) -> DataFrame:
     vectors = write_and_read(tfidf.weights(tfidf.term_counts(soups), model.vocab), os.path.join(run, "weights"))
     return sim.nearest_to_vectors(
         vectors, added.select(F.col("id").alias("query_id")), model.weights, model.item_ids, DEPLOYED.top_n)
+
+
+class DumpAlarm(ValueError):
+    """A catalog dump has far fewer usable cells than the one before it."""
+
+
+def usable_shares(raw: DataFrame) -> dict[str, float]:
+    """Share of a dump's rows whose cell is usable, for each column but row_ord.
+
+    Missing-value markers and NaN are not usable, and neither are tag cells that yield no tag."""
+    marked = cat.apply_na_markers(raw).drop("row_ord")
+    usable = {c: F.size(parse_tag_cell(c)) > 0 if c in ("genres", "keywords") else F.col(c).isNotNull() for c in marked.columns}
+    row = marked.agg(*[F.avg(usable[c].cast("int")).alias(c) for c in marked.columns]).first()
+    if row["id"] is None:
+        raise DumpAlarm("the catalog dump has no rows")
+    return row.asDict()
+
+
+def compare_dumps(before: DataFrame, now: DataFrame, most_lost: float = MOST_LOST) -> DataFrame:
+    """column, usable_before, usable_now, alarm: whether more than ``most_lost`` of the cells became unusable."""
+    old, new = usable_shares(before), usable_shares(now)
+    return before.sparkSession.createDataFrame(
+        [(c, old[c], new[c], old[c] - new[c] > most_lost) for c in old],
+        "column string, usable_before double, usable_now double, alarm boolean")
+
+
+def check_new_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable cells of the new catalog dump against those of the earlier one, with an alarm for big losses."""
+    return compare_dumps(read_catalog(spark, folder, "earlier_catalog"), read_catalog(spark, folder))
+
+
+def build_checked_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Deployed model build for unattended runs: refuses a dump that raises an alarm (``DumpAlarm``)."""
+    lost = [r["column"] for r in check_new_dump(spark, folder).where("alarm").collect()]
+    if lost:
+        raise DumpAlarm(f"no model built: too few usable cells in {', '.join(lost)}")
+    return jobs.build_model_deployed(spark, folder)

@@ -23,6 +23,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ from simrec.sources.tables import fresh_dir, read_catalog, table_path, write_and
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+RESULTS, ERRORS = "results", "errors"
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,6 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return os.path.join(self.root, "checkpoint")
 
-    @property
-    def results(self) -> str:
-        return os.path.join(self.root, "results")
-
-    @property
-    def errors(self) -> str:
-        return os.path.join(self.root, "errors")
-
     @property
     def requests(self) -> str:
         return os.path.join(self.root, "requests")
@@ -74,33 +68,46 @@ def first_deliveries(log: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(ans: serve.Answers, paths: StreamPaths, batch_id: int) -> None:
+def new_requests(updates: DataFrame) -> DataFrame:
+    """request_id, title, requested_at of the requests first seen in this micro-batch."""
+    return updates.where(F.col("first_batch_at") == F.col("last_batch_at")).select(
+        "request_id", "first.title", "first.requested_at")
+
+
+def write_attempt(spark: SparkSession, paths: StreamPaths, batch_id: int, tables: dict[str, DataFrame]) -> None:
     """Write the tables of a batch, then the record that makes this attempt count."""
     attempt = "a" + uuid.uuid4().hex  # a letter first: never read back as a number
-    for df, path in ((ans.results, paths.results), (ans.errors, paths.errors)):
-        if df is None:
-            continue
+    for name, df in tables.items():
         df.write.mode("errorifexists").parquet(
-            os.path.join(path, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
-    done = ans.errors.sparkSession.createDataFrame(
-        [(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+            os.path.join(paths.root, name, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
+    done = spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
     done.coalesce(1).write.mode("append").parquet(paths.committed)
 
 
-def _committed(df: DataFrame, commits: DataFrame) -> DataFrame:
-    """Rows of one committed attempt of each batch.
+def _write_batch(ans: serve.Answers, paths: StreamPaths, batch_id: int) -> None:
+    tables = {RESULTS: ans.results, ERRORS: ans.errors}
+    write_attempt(ans.errors.sparkSession, paths, batch_id, {name: df for name, df in tables.items() if df is not None})
+
+
+def committed_rows(spark: SparkSession, paths: StreamPaths, table: str) -> DataFrame | None:
+    """Rows of one committed attempt of each batch, with the batch; None before the first commit.
 
     A stopped or repeated batch leaves attempts without a record, which may be incomplete.  There is
     one record per batch, so they are broadcast."""
-    return df.join(F.broadcast(commits), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(
-        BATCH_COLUMN, ATTEMPT_COLUMN)
+    try:
+        records = spark.read.parquet(paths.committed)
+    except AnalysisException:
+        return None
+    commits = records.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return spark.read.parquet(os.path.join(paths.root, table)).join(
+        F.broadcast(commits), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 def answer_micro_batch(stored: serve.StoredAnswers, paths: StreamPaths):
     """The ``foreachBatch`` function serving the requests first seen in one micro-batch."""
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        fresh = updates.where(F.col("first_batch_at") == F.col("last_batch_at")).select("request_id", "first.title")
+        fresh = new_requests(updates).drop("requested_at")
         # Written once: the state is updated once, and the planner knows the size of the batch.
         asked = write_and_read(fresh, fresh_dir(paths.requests, f"batch-{batch_id}"))
         _write_batch(serve.look_up(stored, asked), paths, batch_id)
@@ -108,24 +115,31 @@ def answer_micro_batch(stored: serve.StoredAnswers, paths: StreamPaths):
     return run
 
 
-def serve_stream(spark: SparkSession, stored: serve.StoredAnswers, source: str, out_dir: str,
+def serve_stream(spark: SparkSession, stored: serve.StoredAnswers, source: str, out_dir: str, **options):
+    """Start answering the requests that arrive in ``source`` from what ``serve.store_answers`` wrote.
+
+    ``options`` are those of ``start_stream``.  Returns the streaming query."""
+    paths = StreamPaths(out_dir)
+    return start_stream(spark, answer_micro_batch(stored, paths), source, paths, **options)
+
+
+def start_stream(spark: SparkSession, run_batch, source: str, paths: StreamPaths,
                  file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                  available_now: bool = True, state_partitions: int | None = None):
-    """Start serving requests from the Parquet files in the folder ``source`` whose names
-    match ``file_glob``, from answers that ``serve.store_answers`` wrote.
+    """Give the requests of each micro-batch to ``run_batch``, from the Parquet files in the folder
+    ``source`` whose names match ``file_glob``.
 
     With ``available_now`` the query processes what is there and stops; otherwise it keeps
     polling for new files.  ``state_partitions`` sets how many partitions the per-request
     state is split into (default: the session's shuffle partitions); the stream takes it at
     its first start and keeps it in its checkpoint.  Returns the streaming query."""
-    paths = StreamPaths(out_dir)
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updates = first_deliveries(reader.parquet(source))
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(answer_micro_batch(stored, paths))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -142,32 +156,31 @@ def serve_stream(spark: SparkSession, stored: serve.StoredAnswers, source: str,
         spark.conf.set(key, before)
 
 
-def _read_committed(spark: SparkSession, paths: StreamPaths, table: str) -> DataFrame:
-    commits = spark.read.parquet(paths.committed).groupBy(BATCH_COLUMN).agg(
-        F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return _committed(spark.read.parquet(table), commits)
-
-
 def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(results, errors) written by a server so far, without the batch column."""
     paths = StreamPaths(out_dir)
-    return _read_committed(spark, paths, paths.results), _read_committed(spark, paths, paths.errors)
+    return tuple(committed_rows(spark, paths, table).drop(BATCH_COLUMN) for table in (RESULTS, ERRORS))
 
 
-def _run(spark: SparkSession, folder: str, root: str, stored: serve.StoredAnswers) -> StreamPaths:
+def run_log(spark: SparkSession, folder: str, start) -> None:
+    """Stream a folder's whole request log through the query that ``start(source, **options)`` starts."""
     # More state partitions than cores only adds per-batch overhead.
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                      spark.sparkContext.defaultParallelism)
     # The log is one file or a folder of part files.
     log = table_path(folder, "title_requests")
     parts = os.path.basename(os.path.dirname(spark.read.parquet(log).inputFiles()[0])) == os.path.basename(log)
-    server = fresh_dir(root, "server")
-    query = serve_stream(spark, stored, log if parts else folder, server,
-                         file_glob="*.parquet" if parts else os.path.basename(log), state_partitions=partitions)
+    query = start(log if parts else folder, file_glob="*.parquet" if parts else os.path.basename(log),
+                  state_partitions=partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return StreamPaths(server)
+
+
+def _serve_log(spark: SparkSession, folder: str, root: str, stored: serve.StoredAnswers, table: str) -> DataFrame:
+    server = fresh_dir(root, "server")
+    run_log(spark, folder, lambda source, **options: serve_stream(spark, stored, source, server, **options))
+    return committed_rows(spark, StreamPaths(server), table).drop(BATCH_COLUMN)
 
 
 def stream_recommend(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> DataFrame:
@@ -175,8 +188,7 @@ def stream_recommend(spark: SparkSession, folder: str, preset: Preset = DEPLOYED
     root = job_dir(spark, "stream_recommend", folder)
     path = fresh_dir(os.path.join(root, "models"), f"model_{preset.name}")
     model = build_model(spark, read_catalog(spark, folder), preset, path)
-    paths = _run(spark, folder, root, serve.store_answers(model, path))
-    return _read_committed(spark, paths, paths.results)
+    return _serve_log(spark, folder, root, serve.store_answers(model, path), RESULTS)
 
 
 def stream_request_errors(spark: SparkSession, folder: str, preset: Preset = DEPLOYED) -> DataFrame:
@@ -187,5 +199,4 @@ def stream_request_errors(spark: SparkSession, folder: str, preset: Preset = DEP
     cleaned = write_and_read(cat.clean_catalog(read_catalog(spark, folder)), os.path.join(fresh_dir(root), "cleaned"))
     index = rq.title_index(items_of(deployed_corpus(cleaned, preset)), preset).select("title")
     titles = write_and_read(index, os.path.join(fresh_dir(root), "titles"))
-    paths = _run(spark, folder, root, serve.StoredAnswers(preset, titles))
-    return _read_committed(spark, paths, paths.errors)
+    return _serve_log(spark, folder, root, serve.StoredAnswers(preset, titles), ERRORS)

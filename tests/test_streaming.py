@@ -67,7 +67,7 @@ def test_unfinished_attempts_are_not_read(spark, scratch_dir):
 
     paths = StreamPaths(scratch_dir)
     table = spark.range(10).withColumnRenamed("id", "request_id")
-    table.limit(3).write.parquet(f"{paths.results}/batch_id=0/attempt=a0")
+    table.limit(3).write.parquet(f"{paths.root}/results/batch_id=0/attempt=a0")
     _write_batch(serve.Answers(results=table, errors=table.limit(1)), paths, 0)
     results, errors = read_outputs(spark, scratch_dir)
     assert (results.count(), errors.count()) == (10, 1)
