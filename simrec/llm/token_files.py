@@ -175,8 +175,9 @@ def write_token_files(docs: DataFrame, tokenizer_dir: str, path: str) -> None:
     codes = docs.sparkSession.createDataFrame(
         [(int(a), int(b)) for a, b in zip(rows[:, 0], lengths)], "id long, length long")
     write_table(codes.coalesce(1), f"{path}/codes")
-    blocks = ids.mapInArrow(encode, "doc_id long, n long, runs binary, bits binary")
-    write_table(blocks.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), f"{path}/blocks")
+    # Sorted before they are encoded, as the bounds of the ranges come from another look at the input.
+    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    write_table(ordered.mapInArrow(encode, "doc_id long, n long, runs binary, bits binary"), f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -195,8 +196,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [part.column(0), part.column(1), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
                     schema=_READ)
 
-    read = spark.read.parquet(f"{path}/blocks").select("doc_id", "n", "runs", "bits").mapInArrow(
-        decode, "doc_id long, n_tokens long, ids_crc32 long")
+    read = saved(spark.read.parquet(f"{path}/blocks").select("doc_id", "n", "runs", "bits").mapInArrow(
+        decode, "doc_id long, n_tokens long, ids_crc32 long"), "token-counts")
     return running_total(read, ["doc_id", "n_tokens", "ids_crc32"], "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
 
