@@ -19,11 +19,11 @@ from pyspark.sql import SparkSession
 
 
 def _jobs():
-    from simrec.plans import evaluate, jobs, refresh, releases
+    from simrec.plans import evaluate, export, jobs, refresh, releases
     from simrec.streaming import server, trending
 
     found = {}
-    for module in (jobs, releases, refresh, evaluate, server, trending):
+    for module in (jobs, releases, refresh, evaluate, export, server, trending):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

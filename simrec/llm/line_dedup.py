@@ -30,7 +30,9 @@ from simrec.llm.words import line_bounds, mix, text_slices
 
 PERCENT = 75
 RANKED_WORDS = 1 << 18
-COUNTED_WORDS = 1 << 20
+COUNTED_WORDS = 1 << 19
+#: Text hashed at a time; the arrays behind it take a hundred times as much.
+SLICE_BYTES = 3 << 18
 #: Earlier lines of a group that all others are compared with: in large groups at first only a few.
 FEW_REFERENCES = 4
 FIRST_REFERENCES = 256
@@ -56,7 +58,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return word[top], n[top]
 
     for batch in batches:
-        for _, _, data, bounds in text_slices(batch.column(0)):
+        for _, _, data, bounds in text_slices(batch.column(0), SLICE_BYTES):
             waiting.append(np.unique(unit_shingles(data, bounds, 1)[1], return_counts=True))
             if len(waiting) == 8:
                 (words, counts), waiting = merged(COUNTED_WORDS), []
@@ -92,7 +94,7 @@ def _index(ranked) -> Callable:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, count = ranked.value
         for batch in batches:
-            for first, end, data, bounds in text_slices(batch.column(1)):
+            for first, end, data, bounds in text_slices(batch.column(1), SLICE_BYTES):
                 text, part, n, print1, print2, unit, token = _line_words(data, bounds)
                 worded = np.flatnonzero(n)
                 if not len(worded):
@@ -123,7 +125,7 @@ def _index(ranked) -> Callable:
 def _chosen_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Prints and distinct words of the lines whose numbers stand beside each text."""
     for batch in batches:
-        for first, end, data, bounds in text_slices(batch.column(0)):
+        for first, end, data, bounds in text_slices(batch.column(0), SLICE_BYTES):
             text, part, n, print1, print2, unit, token = _line_words(data, bounds)
             begin = np.searchsorted(text, np.arange(end - first))
             parts = batch.column(1).slice(first, end - first).to_pylist()

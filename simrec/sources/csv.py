@@ -45,8 +45,18 @@ class MissingColumnError(ValueError):
 
 def write_catalog_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write catalog rows as CSV with a header to a new folder (an existing one is an error)."""
-    out = df.repartition(files) if files else df
-    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("quoteAll", "false").csv(path)
+    write_records(df.repartition(files) if files else df, path)
+
+
+def write_records(df: DataFrame, path: str) -> None:
+    """Write any table as CSV, one file per partition, so that ``read_records`` gives the same cells."""
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("quoteAll", "false").csv(path)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of CSV files with one header, as text; an unquoted empty cell is null."""
+    cells = spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    return cells.select([F.when(F.col(f"`{c}`") != _NULL_SENTINEL, F.col(f"`{c}`")).alias(c) for c in cells.columns])
 
 
 def _file_order_row_ord(df: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that keep models, lists and titles in order, against plain-Python versions on the smallest tables."""
 
+import csv
 import os
 import re
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simrec.config import DEPLOYED
-from simrec.plans import evaluate, jobs, refresh, releases
+from simrec.plans import evaluate, export, jobs, refresh, releases
 from simrec.plans.model import Model, deployed_corpus
 from simrec.sources.tables import read_catalog, read_requests
 from simrec.streaming import trending
@@ -139,3 +140,39 @@ def test_trending_movies_across_restarts(spark, tiny, scratch_dir, new, requests
     whole = trending.trending_movies(spark, tiny)
     assert whole.columns == ["window_start", "rank", "id", "title", "n_requests"]
     assert whole.count() == sum(map(len, want.values()))
+
+
+def test_exported_model(spark, tiny, new):
+    got = export.export_web_model(spark, tiny).orderBy("row_no").collect()
+    rows = brute.corpus(new.cleaned, 60000)
+    vocab, _ = brute.fit(list(new.soups), list(new.soups.values()), 30000)
+    place = dict(zip(vocab.term, vocab.term_id))
+    assert [(r.row_no, r.id, r.title) for r in got] == [(n, int(r.id), r.title) for n, r in enumerate(rows.itertuples())]
+    for r in got:
+        want = sorted((place[t], w) for t, w in new.weights[r.id].items())
+        assert r.term_ids == [t for t, _ in want] and r.weights == pytest.approx([w for _, w in want])
+
+
+def test_index_file_matches_by_position(spark, scratch_dir):
+    """Titles with quotes, line breaks and outer white space, made up for the test, as another program reads them."""
+    titles = ['say "no"', "two\nlines", " padded\t", "a,b", None, "same", "same"]
+    items = spark.createDataFrame(
+        [(i, t, None if i % 2 else f"/{i}.jpg", None if i == 3 else 9.5 - i // 2, i) for i, t in enumerate(titles)],
+        "id long, title string, poster_path string, popularity double, row_ord long").repartition(3)
+    weights = spark.createDataFrame([(0, "b", 1, 0.6), (0, "a", 0, 0.8), (5, "b", 1, 1.0)], "id long, term string, term_id int, weight double")
+    vocab = spark.createDataFrame([("b", 1, 2.0), ("a", 0, 1.5)], "term string, term_id int, idf double")
+    path = os.path.join(scratch_dir, "export")
+    rows = export.export_model(Model(scratch_dir, DEPLOYED, items, vocab, weights, vocab), path).orderBy("row_no").collect()
+    assert [r.id for r in rows] == [0, 1, 2, 4, 5, 6, 3]
+    assert (rows[0].term_ids, rows[0].weights, rows[1].term_ids) == ([0, 1], [0.8, 0.6], [])
+    files = [f for f in os.listdir(os.path.join(path, "index")) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(path, "index", files[0]), newline="", encoding="utf-8") as f:
+        records = list(csv.reader(f))
+    assert records[0] == ["id", "title", "poster_path", "popularity"]
+    assert [(int(r[0]), r[1] or None) for r in records[1:]] == [(r.id, r.title) for r in rows]
+    # A second index file shifts all later records.
+    with open(os.path.join(path, "index", "part-99999.csv"), "w") as f:
+        f.write("id,title,poster_path,popularity\n77,late,,\n")
+    with pytest.raises(export.MismatchError):
+        export.check_export(spark, path)
