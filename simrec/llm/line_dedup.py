@@ -119,6 +119,8 @@ def _index(ranked) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(part[worded].astype(np.int32)), pa.array(n[worded].astype(np.int32)),
                      pa.array(print1[worded]), pa.array(print2[worded]), *map(pa.array, maps), lists], schema=_LINES)
+        # The worker lives on while the executor joins and sorts, and would keep what it no longer uses.
+        pa.default_memory_pool().release_unused()
     return index
 
 
