@@ -23,7 +23,6 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +79,11 @@ def write_attempt(spark: SparkSession, paths: StreamPaths, batch_id: int, tables
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(
             os.path.join(paths.root, name, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={attempt}"))
-    done = spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+    _commit(spark, paths, [(batch_id, attempt)])
+
+
+def _commit(spark: SparkSession, paths: StreamPaths, records: list[tuple[int, str]]) -> None:
+    done = spark.createDataFrame(records, f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
     done.coalesce(1).write.mode("append").parquet(paths.committed)
 
 
@@ -94,9 +97,8 @@ def committed_rows(spark: SparkSession, paths: StreamPaths, table: str) -> DataF
 
     A stopped or repeated batch leaves attempts without a record, which may be incomplete.  There is
     one record per batch, so they are broadcast."""
-    try:
-        records = spark.read.parquet(paths.committed)
-    except AnalysisException:
+    records = spark.read.parquet(paths.committed)
+    if records.isEmpty():
         return None
     commits = records.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return spark.read.parquet(os.path.join(paths.root, table)).join(
@@ -133,6 +135,7 @@ def start_stream(spark: SparkSession, run_batch, source: str, paths: StreamPaths
     polling for new files.  ``state_partitions`` sets how many partitions the per-request
     state is split into (default: the session's shuffle partitions); the stream takes it at
     its first start and keeps it in its checkpoint.  Returns the streaming query."""
+    _commit(spark, paths, [])  # so that the table of records exists before the first batch
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
