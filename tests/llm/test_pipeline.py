@@ -9,7 +9,7 @@ from simrec.llm.secrets import MASK
 
 
 def test_documents_become_packed_sequences(spark, tiny, scratch_dir, monkeypatch):
-    """Of near copies one stays, secrets are masked and what is kept is packed without gaps.
+    """Of near copies the first keeps its text, secrets are masked and what is kept is packed without gaps.
 
     The password is made up for the test."""
     docs = spark.read.parquet(os.path.join(tiny, "documents.parquet"))
@@ -34,7 +34,8 @@ def test_documents_become_packed_sequences(spark, tiny, scratch_dir, monkeypatch
     assert [len(texts[name]) for name, _ in stages] == sorted((len(t) for t in texts.values()), reverse=True)
     packed = texts["packing"]
     assert {r.doc_id for r in pieces} == packed.keys()
-    assert not {top + 1, top + 2} <= texts["secret scans"].keys()
+    # Both lines of the later copy match lines of the first, so it has no text left.
+    assert [i for i in (top + 1, top + 2) if packed.get(i)] == [top + 1]
     assert not any("abcdefghijklm9" in (t or "") for t in packed.values())
     assert any(MASK in (t or "") for t in packed.values())
     ends = defaultdict(int)
