@@ -9,7 +9,9 @@ Frequent shingles are split into classes of bounded size before pairing.  x shin
 give x - 1 towards the count: if a partner shares no pair of them, it lacks all but one.
 
 Shingles that only copies of the same set hold count as lacking in every other one.  A pair whose
-remaining shingles are too few for the overlap it needs is never formed.
+remaining shingles are too few for the overlap it needs is never formed.  Each set also has a bitmap in
+which every remaining shingle flips one bit.  Bits that differ between two sets are shingles that only one
+of them holds, which bounds the overlap again before any shingles are compared.
 
 Groups of documents with a common signature are not expanded into all pairs.  A few members of
 each group are compared with the rest, links merge components, and only members of groups that
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simrec.llm.repeats import can_share, shared_shingles, similar_pairs
@@ -36,8 +38,11 @@ PERCENT = 75
 WORDS = 5
 FREQUENT = 32
 FIRST_PIVOTS = 8
+_MAPS = ["map0", "map1"]
 _SIGNATURES = pa.schema([("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32()),
-                         ("shared", pa.int32()), ("central", pa.float32())])
+                         ("shared", pa.int32()), ("central", pa.float32()), ("spare", pa.int32()),
+                         *((m, pa.int64()) for m in _MAPS)])
+_SIGNATURES_DDL = "signature long, id long, n int, shared int, central float, spare int, map0 long, map1 long"
 
 
 def _prefix_signatures(n: int, level: int, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +83,33 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own.append(_prefix_signatures(n, level + 1, tokens, counts))
             own, common = map(np.concatenate, zip(*own))
             own = own.view(np.int64)
+            bit = tokens % np.uint64(64 * len(_MAPS))
+            flips = np.uint64(1) << (bit & np.uint64(63))
+            maps = [np.bitwise_xor.reduce(flips[bit >> np.uint64(6) == i]).view(np.int64) for i in range(len(_MAPS))]
+            spare = (100 + PERCENT) * len(tokens) - 2 * PERCENT * n
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own), pa.array(np.full(len(own), doc)),
                  pa.array(np.full(len(own), n, dtype=np.int32)),
                  pa.array(common),
-                 pa.array(np.full(len(own), np.log(counts).sum() / n, dtype=np.float32))],
+                 pa.array(np.full(len(own), np.log(counts).sum() / n, dtype=np.float32)),
+                 pa.array(np.full(len(own), spare, dtype=np.int32)),
+                 *(pa.array(np.full(len(own), m)) for m in maps)],
                 schema=_SIGNATURES)
 
 
+def _can_link(other: Column) -> Column:
+    """Whether the bounds on their overlap let a set link with ``other``.
+
+    Two sets share at most half of what is left of their shingles once those in differing bits are taken
+    off; ``spare`` is what a set adds to that bound beyond the overlap its size asks for."""
+    differ = sum(F.bit_count(F.col(m).bitwiseXOR(other[m])) for m in _MAPS)
+    return can_share(other, PERCENT) & (F.col("spare") + other["spare"] >= (100 + PERCENT) * differ)
+
+
 def _links(sets: DataFrame) -> DataFrame | None:
     """id, label of every set with a partner: the smallest id of its component."""
-    members = saved(sets.mapInArrow(_index, "signature long, id long, n int, shared int, central float"), "signatures")
-    links, labels, pivots = None, None, FIRST_PIVOTS
+    members = saved(sets.mapInArrow(_index, _SIGNATURES_DDL), "signatures")
+    links, labels, compared, pivots = None, None, None, FIRST_PIVOTS
     while True:
         if labels is None:
             known = members.withColumn("label", F.col("id"))
@@ -103,8 +123,8 @@ def _links(sets: DataFrame) -> DataFrame | None:
         first = F.desc("central") if labels is None else F.desc("label")
         order = Window.partitionBy("signature").orderBy(first, F.desc("id"))
         chosen = open_groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-        listed = chosen.groupBy("signature").agg(F.collect_list(F.struct("id", "label", "n", "shared")).alias("pivots"))
-        fits = lambda p: (p["label"] != F.col("label")) & can_share(p, PERCENT)
+        listed = chosen.groupBy("signature").agg(F.collect_list(F.struct("id", "label", "n", "shared", "spare", *_MAPS)).alias("pivots"))
+        fits = lambda p: (p["label"] != F.col("label")) & _can_link(p)
         pairs = (
             open_groups.join(listed, "signature")
             .select("id", F.transform(F.filter("pivots", fits), lambda p: p["id"]).alias("others"))
@@ -113,6 +133,8 @@ def _links(sets: DataFrame) -> DataFrame | None:
             .select("id", F.explode("others").alias("other"))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         )
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
         found = saved(similar_pairs(pairs, sets, PERCENT), "links")
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("group_id", "label")
