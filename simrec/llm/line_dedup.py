@@ -7,7 +7,8 @@ rarer one that both index, which with their lengths bounds their overlap.  Each
 in which every word flips one bit; bitmaps of similar lines differ in few bits.  Only pairs that pass
 both bounds have their words compared.
 
-Any order of the words gives the same matches, so only the most frequent ones are ranked.
+The distinct lines are numbered in their order, so that an index entry, of which a line has many, is a
+few numbers wide.  Any order of the words gives the same matches, so only the most frequent ones are ranked.
 
 Earlier lines are compared with the later ones of their group step by step, and a line that has found
 a match is compared no further, so thousands of variants of one line don't become all their pairs.
@@ -27,6 +28,7 @@ from pyspark.sql.types import StringType
 from simrec.llm.repeats import similar_pairs, unit_shingles
 from simrec.llm.storage import saved
 from simrec.llm.words import line_bounds, mix, text_slices
+from simrec.operators.ordering import running_total
 
 PERCENT = 75
 RANKED_WORDS = 1 << 18
@@ -41,7 +43,9 @@ _LINES = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32
                     ("print2", pa.int64()), *((m, pa.int64()) for m in _MAPS), ("tokens", pa.list_(pa.int32()))])
 _LINES_DDL = ("doc_id long, part int, n int, print1 long, print2 long, map0 long, map1 long, map2 long, "
               "tokens array<int>")
-_WORDS_DDL = "print1 long, print2 long, n int, tokens array<long>"
+#: Index entries that one task sorts at a time.
+TASK_ENTRIES = 1 << 19
+_WORDS_DDL = "id long, print1 long, print2 long, n int, tokens array<long>"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,82 +129,99 @@ def _index(ranked) -> Callable:
 
 
 def _chosen_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Prints and distinct words of the lines whose numbers stand beside each text."""
+    """Number, prints and distinct words of the lines that stand beside each text, whose first line has
+    the number in the last column."""
     for batch in batches:
         for first, end, data, bounds in text_slices(batch.column(0), SLICE_BYTES):
             text, part, n, print1, print2, unit, token = _line_words(data, bounds)
             begin = np.searchsorted(text, np.arange(end - first))
             parts = batch.column(1).slice(first, end - first).to_pylist()
-            lines = np.array([begin[i] + p for i, chosen in enumerate(parts) for p in chosen], dtype=np.int64)
+            start = batch.column(2).slice(first, end - first).to_numpy()
+            # Rows that repeat a doc_id may have fewer lines than the one a line was chosen from.
+            stop = np.append(begin[1:], len(text))
+            lines = np.array([begin[i] + p for i, chosen in enumerate(parts) for p in chosen
+                              if begin[i] + p < stop[i]], dtype=np.int64)
             lines = lines[n[lines] > 0]
             stops = np.cumsum(n)
             words = [token[stops[i] - n[i]:stops[i]].astype(np.int64) for i in lines]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(print1[lines]), pa.array(print2[lines]), pa.array(n[lines].astype(np.int32)),
-                 pa.array(words, pa.list_(pa.int64()))], names=["print1", "print2", "n", "tokens"])
+                [pa.array(start[text[lines]] + part[lines]), pa.array(print1[lines]), pa.array(print2[lines]),
+                 pa.array(n[lines].astype(np.int32)), pa.array(words, pa.list_(pa.int64()))],
+                names=["id", "print1", "print2", "n", "tokens"])
 
 
-def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """id of the later line of every pair whose words are similar enough."""
-    chosen = pairs.select(F.explode(F.array("place", "earlier_place")).alias("p")).groupBy(
-        F.col("p.doc_id").alias("chosen_id")).agg(F.collect_set("p.part").alias("parts"))
-    sets = saved(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("text", "parts")
-                 .mapInArrow(_chosen_words, _WORDS_DDL).dropDuplicates(["print1", "print2"])
-                 .select(F.struct("print1", "print2").alias("id"), "n", "tokens"), "line-words")
+    chosen = pairs.select(F.explode(F.array("id", "earlier_id")).alias("id")).distinct().join(
+        lines.select("id", "doc_id", "part"), "id").groupBy(F.col("doc_id").alias("chosen_id")).agg(
+        F.collect_set("part").alias("parts"), F.first(F.col("id") - F.col("part")).alias("start"))
+    sets = saved(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id"))).select("text", "parts", "start")
+                 .mapInArrow(_chosen_words, _WORDS_DDL).dropDuplicates(["id", "print1", "print2"])
+                 .select("id", "n", "tokens"), "line-words")
     return saved(similar_pairs(pairs.select(F.col("id").alias("a"), F.col("earlier_id").alias("b")), sets, PERCENT)
                  .select(F.col("a").alias("id")).distinct(), "line-matches")
 
 
-def _compare(docs: DataFrame, members: DataFrame, removed: DataFrame | None, low: int, high: int) -> DataFrame:
-    """id of every line, other than those ``removed``, that is similar to one of the members from place
-    ``low`` + 1 to ``high`` of its groups."""
-    ranked = members.repartition("token").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "at")))
+def _candidates(members: DataFrame, removed: DataFrame | None, low: int, high: int, tasks: int) -> DataFrame:
+    """id, earlier_id of every line, other than those ``removed``, that may be similar to one of the members
+    from place ``low`` + 1 to ``high`` of its groups."""
+    ranked = members.repartition(tasks, "token").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("token").orderBy("id", "at")))
     earlier = ranked.where(F.col("rank").between(low + 1, high)).select(
-        "token", *[F.col(c).alias(f"earlier_{c}") for c in ("id", "place", "n", "at", "rank", *_MAPS)])
+        "token", *[F.col(c).alias(f"earlier_{c}") for c in ("id", "n", "at", "rank", *_MAPS)])
     later = ranked if removed is None else ranked.join(removed, "id", "left_anti")
     both = F.col("n") + F.col("earlier_n")
     most = F.least(F.col("n") - F.col("at"), F.col("earlier_n") - F.col("earlier_at"))
     differ = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"earlier_{m}"))) for m in _MAPS)
-    pairs = saved(
+    return saved(
         later.join(earlier, "token").where(
-            (F.col("rank") > F.col("earlier_rank")) & (F.col("id") != F.col("earlier_id"))
+            (F.col("rank") > F.col("earlier_rank")) & (F.col("id") > F.col("earlier_id"))
             & ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
-        .select("id", "place", "earlier_id", "earlier_place").distinct(), "line-pairs")
-    return _matches(docs, pairs)
+        .select("id", "earlier_id").distinct(), "line-pairs")
 
 
 def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """id of every one of the distinct ``lines`` that is similar to one with a smaller ``place``."""
-    members = lines.where("n > 2").select(F.struct("print1", "print2").alias("id"), "place", "n", *_MAPS,
-                                          F.posexplode("tokens").alias("at", "token"))
+    """id of every one of the distinct ``lines`` that is similar to one with a smaller id."""
+    compared = lines.where("n > 2")
+    members = compared.select("id", "n", *_MAPS, F.posexplode("tokens").alias("at", "token"))
+    entries = compared.agg(F.sum(F.size("tokens").cast("long"))).first()[0] or 0
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-entries // TASK_ENTRIES))
     sizes = saved(members.groupBy("token").count().where(F.col("count") > FIRST_REFERENCES), "line-group-sizes")
     large = lambda size: members.join(sizes.where(F.col("count") > size).select("token"), "token", "left_semi")
+    compare = lambda group, *rest: _matches(docs, lines, _candidates(group, *rest, tasks))
     removed, low, high = None, 0, FIRST_REFERENCES
     if not sizes.isEmpty():
-        removed = _compare(docs, large(FIRST_REFERENCES), None, 0, FEW_REFERENCES)
+        removed = compare(large(FIRST_REFERENCES), None, 0, FEW_REFERENCES)
     while True:
-        found = _compare(docs, large(low) if low else members, removed, low, high)
+        found = compare(large(low) if low else members, removed, low, high)
         removed = found if removed is None else removed.unionByName(found)
         if sizes.where(F.col("count") > high).isEmpty():
-            return removed
+            return removed.distinct()
         low, high = high, 8 * high
 
 
+def _distinct_lines(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The first of all ``lines`` with the same words, numbered by doc_id and line in ``id``."""
+    starts = running_total(lines.groupBy("doc_id").agg((F.max("part") + 1).alias("n_lines")), ["doc_id"], "n_lines",
+                           "start").select(F.col("doc_id").alias("started_id"), "start")
+    place = F.struct("doc_id", "part")
+    first = lines.groupBy(key).agg(F.min(place).alias("place"))
+    numbered = first.join(starts, F.col("place.doc_id").eqNullSafe(F.col("started_id"))).select(
+        *key, "place", (F.col("start") + F.col("place.part")).alias("id"))
+    return lines.withColumn("place", place).join(numbered, [*key, "place"]).dropDuplicates([*key, "place"]).drop("place")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line number (from 0) of every line of ``docs`` that an earlier line matches."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     ranked = docs.sparkSession.sparkContext.broadcast(_ranked_words(docs))
     lines = saved(docs.mapInArrow(_index(ranked), _LINES_DDL), "lines")
     key = ["print1", "print2", "n"]
-    place = F.struct("doc_id", "part")
-    first = lines.groupBy(key).agg(F.min(place).alias("place"))
-    distinct = lines.withColumn("place", place).join(first, [*key, "place"]).dropDuplicates([*key, "place"])
-    matched = _later_matches(docs, saved(distinct.drop("doc_id", "part"), "distinct-lines")).select(
-        F.col("id.print1").alias("print1"), F.col("id.print2").alias("print2"), F.lit(True).alias("matched"))
-    first = first.join(matched, key[:2], "left").fillna(False, ["matched"])
+    distinct = saved(_distinct_lines(lines, key), "distinct-lines")
+    matched = _later_matches(docs, distinct).withColumn("matched", F.lit(True))
+    first = distinct.select(*key, "id", F.struct("doc_id", "part").alias("place")).join(matched, "id", "left")
     return lines.select("doc_id", "part", *key).join(first, key).where(
-        F.col("matched") | (F.struct("doc_id", "part") > F.col("place"))).select("doc_id", "part")
+        F.coalesce("matched", F.lit(False)) | (F.struct("doc_id", "part") > F.col("place"))).select("doc_id", "part")
 
 
 @F.pandas_udf(StringType())
