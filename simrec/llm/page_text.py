@@ -6,29 +6,36 @@ is compared with the neighbour whose path agrees with its own for longer.  Their
 aligned by longest common subsequence, and the shared ones are deleted.
 
 Markup settles what differencing can't: an article that two neighbours share is still their text, so
-lines that a page marks as its article stay, and menus, forms, comments and the like go even if they
-differ from page to page.
+the headings and paragraphs that a page marks as its article stay, and menus, forms, comments and the like
+go even if they differ from page to page.  Differencing decides on all else, such as unnamed boxes inside
+an article.
+
+Pages are read twice: first for the hashes of their lines, which are all that differencing needs, and
+then for the text, so that no text is stored or ranked.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from simrec.llm.storage import saved
 from simrec.operators.ordering import running_total
 
 ARTICLE, OPEN, DROPPED = 0, 1, 2
 #: While a page is read: dropped only for its name, and an article inside such an element.
 NAMED, HELD = 3, 4
+#: Text inside an article, but in a box of its own and not in a paragraph or heading.
+BOXED = 5
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title"}
 DROPPED_TAGS = {"nav", "aside", "footer", "form", "head", "button", "select", "svg", "dialog"}
 ARTICLE_TAGS = {"article", "main"}
@@ -46,31 +53,45 @@ DROPPED_NAMES = {
     "main-menu", "nav-menu", "related-articles", "related-posts", "share-buttons", "site-footer", "site-nav",
     "social-share",
 }
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Inside an article, a part of a name is enough, as in comment-body or ad_slot.
+DROPPED_PARTS = DROPPED_NAMES | {"disqus"}
+PROSE = {"p", "pre", "blockquote", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: A quote opens a value only after an equals sign; any other one is a character of the tag.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)"
+                     r"((?:[^<>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_LINES = pa.schema([("row", pa.int64()), ("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()),
-                    ("path", pa.string()), ("texts", pa.list_(pa.string())), ("kinds", pa.list_(pa.int32()))])
-_LINES_DDL = "row long, page_id long, url string, host string, path string, texts array<string>, kinds array<int>"
+_KEYS = pa.schema([("page_id", pa.int64()), ("digest", pa.int64()), ("host", pa.string()), ("path", pa.string()),
+                   ("lines", pa.list_(pa.int64()))])
+_KEYS_DDL = "page_id long, digest long, host string, path string, lines array<long>"
+_TEXTS = pa.schema([("page_id", pa.int64()), ("digest", pa.int64()), ("url", pa.string()), ("texts", pa.list_(pa.string())),
+                    ("kinds", pa.list_(pa.int32()))])
+_TEXTS_DDL = "page_id long, digest long, url string, texts array<string>, kinds array<int>"
+#: Pages in URL order that one window holds.
+RUN = 4096
 
 
-def _named(attributes: str) -> bool:
-    return any(name in DROPPED_NAMES for value in _NAMES.findall(attributes)
-               for name in value.strip("\"'").lower().split())
+def _named(attributes: str, inside: bool) -> bool:
+    """Whether class, id or role say that an element, ``inside`` an article or not, is no part of it."""
+    names = [name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split()]
+    return any(name in DROPPED_NAMES or inside and not DROPPED_PARTS.isdisjoint(re.split("[-_]+", name))
+               for name in names)
 
 
 def page_lines(source: str) -> list[tuple[str, int]]:
-    """The text blocks of a page in order, each with ARTICLE, OPEN or DROPPED.
+    """The text blocks of a page in order, each with ARTICLE, BOXED, OPEN or DROPPED.
 
     An article inside an element that is dropped only for its name is open if the page has no other."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
     at, kind = 0, OPEN
+    block, unwanted = "", False
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, kind))
+            boxed = kind == ARTICLE and stack[-1][0] not in ARTICLE_TAGS and block not in PROSE
+            lines.append((text, DROPPED if unwanted else BOXED if boxed else kind))
         parts.clear()
 
     while match := _MARKUP.search(source, at):
@@ -79,6 +100,9 @@ def page_lines(source: str) -> list[tuple[str, int]]:
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         if tag in BLOCKS:
             end_line()
+            if tag not in ("br", "hr"):
+                block = "" if closing else tag
+                unwanted = not closing and tag not in CONTAINERS and _named(attributes, kind in (ARTICLE, HELD))
         if tag in RAW and not closing:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -90,7 +114,7 @@ def page_lines(source: str) -> list[tuple[str, int]]:
         elif tag in CONTAINERS and not attributes.endswith("/"):
             if tag in DROPPED_TAGS or tag == "header" and kind not in (ARTICLE, HELD):
                 kind = DROPPED
-            elif _named(attributes):
+            elif _named(attributes, kind in (ARTICLE, HELD)):
                 kind = NAMED if kind in (OPEN, NAMED) else DROPPED
             elif tag in ARTICLE_TAGS:
                 kind = {OPEN: ARTICLE, NAMED: HELD}.get(kind, kind)
@@ -131,22 +155,32 @@ def shared_lines(own: list[int], other: list[int]) -> list[bool]:
     return [True] * first + shared + [True] * last
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in itertools.batched(rows, 256):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*some), schema)], schema=schema)
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, str, list[tuple[str, int]]]]:
     for batch in batches:
-        rows = []
-        for row, page_id, url, source in zip(*(c.to_pylist() for c in batch.columns)):
+        for page_id, digest, url, source in zip(*(c.to_pylist() for c in batch.columns)):
+            yield page_id, digest, url, [line for line in page_lines(source or "") if line[1] != DROPPED]
+
+
+def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for page_id, digest, url, lines in _wanted_lines(batches):
             try:
                 parts = urlsplit(url or "")
                 host, path = (parts.hostname or "").lower(), parts.path
             except ValueError:
                 host, path = "", url
-            lines = page_lines(source or "")
-            rows.append((row, page_id, url, host, path, [t for t, _ in lines], [k for _, k in lines]))
-            if len(rows) == 256:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), _LINES)], schema=_LINES)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), _LINES)], schema=_LINES)
+            yield page_id, digest, host, path, [xxhash.xxh64_intdigest(t) - (1 << 63) for t, _ in lines]
+    return _batches(rows(), _KEYS)
+
+
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batches(((page_id, digest, url, [t for t, _ in lines], [k for _, k in lines])
+                     for page_id, digest, url, lines in _wanted_lines(batches)), _TEXTS)
 
 
 def _agreement(a: str, b: str) -> int:
@@ -164,30 +198,48 @@ def _template(path: pd.Series, lines: pd.Series, before: pd.DataFrame, after: pd
     return pd.Series(out)
 
 
+def _template_lines(keys: DataFrame) -> DataFrame:
+    """page_id, digest and which lines of the page its nearest neighbour shares.
+
+    Runs of pages in URL order are windows, and the pages at their edges belong to both runs, so a host
+    with most of the pages is spread over many tasks."""
+    position = F.col("position")
+    run = F.floor(position / RUN)
+    runs = F.array_distinct(F.array(run, F.floor((position - 1) / RUN), F.floor((position + 1) / RUN)))
+    order = Window.partitionBy("run").orderBy("position")
+    page = F.struct("host", "path", "lines")
+    near = lambda other: F.when(other["host"] == F.col("host"), F.struct(other["path"].alias("path"), other["lines"].alias("lines")))
+    return (
+        running_total(keys, ["host", "path", "page_id", "digest"], name="position")
+        .withColumn("run", F.explode(runs))
+        .withColumn("before", F.lag(page).over(order)).withColumn("after", F.lead(page).over(order))
+        .where(F.col("run") == run)
+        .select(F.col("page_id").alias("of_page"), F.col("digest").alias("of_digest"),
+                _template("path", "lines", near(F.col("before")).alias("before"), near(F.col("after")).alias("after"))
+                .alias("template"))
+    )
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html).
 
     Text blocks are joined by one space in page order; white space inside them becomes one space and
-    character references are decoded.  Lines in an article or main element stay; on pages without one,
-    lines that the nearest page by URL path doesn't share.  A null or empty page has an empty text, and
-    a page alone on its host keeps all its open lines.  A null URL is a host of its own.  Rows that
-    repeat a page_id are treated as separate pages.  Other columns are ignored."""
-    lines = saved(pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"),
-                               "url", "html").mapInArrow(_parse, _LINES_DDL), "page-lines")
-    keys = running_total(lines.select("row", "host", "path", F.transform("texts", lambda t: F.xxhash64(t)).alias("lines")),
-                         ["host", "path", "row"], name="position")
-    side = lambda step, name: keys.select(
-        (F.col("position") + step).alias("position"), F.col("host").alias("other_host"),
-        F.struct("path", "lines").alias(name)).alias(name)
-    same = lambda name: F.when(F.col(f"{name}.other_host") == F.col("host"), F.col(f"{name}.{name}")).alias(name)
-    paired = (
-        keys.join(side(1, "before"), "position", "left").select("row", "position", "host", "path", "lines", same("before"))
-        .join(side(-1, "after"), "position", "left").select("row", "path", "lines", "before", same("after"))
-        .select("row", _template("path", "lines", "before", "after").alias("template"))
-    )
-    article = F.exists("kinds", lambda k: k == ARTICLE)
-    wanted = lambda t, i: F.when(article, F.get("kinds", i) == ARTICLE).otherwise(
-        (F.get("kinds", i) == OPEN) & ~F.get("template", i))
-    return lines.join(paired, "row").select(
-        "page_id", "url", F.array_join(F.filter("texts", wanted), " ").alias("text")
+    character references are decoded.  Headings and paragraphs in an article or main element stay, and so
+    do its boxes unless the nearest page by URL path has them too; if that page has all of the article, it
+    is a copy, and they stay.  On pages without an article, lines that the nearest page doesn't share stay.
+    A null or empty page has an empty text, and a page alone on its host keeps all its open lines.  A null
+    URL is a host of its own.  Rows that repeat a page_id are treated as separate pages, but equal rows as
+    one.  Other columns are ignored."""
+    source = pages.select(F.col("page_id").cast("long").alias("page_id"), F.xxhash64("url", "html").alias("digest"),
+                          "url", "html")
+    keys = source.mapInArrow(_line_hashes, _KEYS_DDL).dropDuplicates(["page_id", "digest"])
+    texts = source.mapInArrow(_line_texts, _TEXTS_DDL)
+    inside = lambda k: k.isin(ARTICLE, BOXED)
+    article = F.exists("kinds", inside)
+    copied = F.forall(F.arrays_zip("kinds", "template"), lambda x: ~inside(x["kinds"]) | x["template"])
+    wanted = lambda t, i: F.when(article, (F.get("kinds", i) == ARTICLE) | (
+        (F.get("kinds", i) == BOXED) & (copied | ~F.get("template", i)))).otherwise(~F.get("template", i))
+    return texts.join(
+        _template_lines(keys), F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("digest") == F.col("of_digest"))
+    ).select("page_id", "url", F.array_join(F.filter("texts", wanted), " ").alias("text")
     ).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -1,9 +1,12 @@
 """Page text and neighbour search on small tables that the tests build."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 
+from simrec.llm import page_text
 from simrec.llm.neighbours import nearest_by_product
 from simrec.llm.page_text import ARTICLE, DROPPED, OPEN, main_text, page_lines, shared_lines
 
@@ -28,7 +31,35 @@ def test_an_article_survives_the_names_around_it():
     assert page_lines(f"{inner}<div class='related'><article>Other</article></div>")[-1] == ("Other", DROPPED)
 
 
-def test_main_text(spark):
+@pytest.mark.parametrize("unwanted", [
+    "<div class='comment-body'><p>First!</p></div>", "<div id=disqus_thread>First!</div>", "<section class='ad-slot'>Buy</section>",
+    "<ul class='related-links'><li>More</ul>", "<p class='ad'>Buy<br>now</p>"])
+def test_parts_of_an_article_go_by_parts_of_their_names(unwanted):
+    lines = page_lines(f"<article><p>News{unwanted}<p>End</article>")
+    assert [text for text, kind in lines if kind != DROPPED] == ["News", "End"]
+
+
+def test_stray_quotes_stay_inside_their_tag():
+    source = """<article><p data-x=it's>One <a href="x"">link</a><p title="a > b" class='c'>Two<p>1 < 2</article>"""
+    assert page_lines(source) == [("One link", ARTICLE), ("Two", ARTICLE), ("1 < 2", ARTICLE)]
+    start = time.time()
+    for part in ("<a", "<a b=\"", "<a =", "<a b='c' "):
+        page_lines(part * 50_000)
+    assert time.time() - start < 20
+
+
+def test_boxes_inside_articles_go_when_the_next_page_has_them(spark):
+    page = "<article><h1>{0}</h1><p>Same words</p><p>About {0}</p><div>Get our letter</div><div>Only {0}</div></article>"
+    rows = [(i, f"https://a.example.com/n/{i}", page.format(name)) for i, name in enumerate(["cats", "dogs", "owls"])]
+    rows += [(8, "https://b.example.com/1", rows[0][2]), (9, "https://b.example.com/2", rows[0][2])]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{n} Same words About {n} Only {n}" for i, n in enumerate(["cats", "dogs", "owls"])} | dict.fromkeys(
+        (8, 9), "cats Same words About cats Get our letter Only cats")
+
+
+@pytest.mark.parametrize("run", [page_text.RUN, 2])
+def test_main_text(spark, run, monkeypatch):
+    monkeypatch.setattr(page_text, "RUN", run)
     article = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav>"
                "<article><h1>Big&amp;  news</h1><p>One <b>bold</b>\n word<p>Two<div class='comments'><p>First!</p></div>"
                "</article><footer>&copy; us</footer>")
