@@ -162,19 +162,29 @@ def _matches(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
                  .select(F.col("a").alias("id")).distinct(), "line-matches")
 
 
-def _candidates(members: DataFrame, removed: DataFrame | None, low: int, high: int, tasks: int) -> DataFrame:
-    """id, earlier_id of every line, other than those ``removed``, that may be similar to one of the members
-    from place ``low`` + 1 to ``high`` of its groups."""
+def _members(lines: DataFrame, removed: DataFrame | None) -> DataFrame:
+    """One row for each word that a line indexes.
+
+    Lines already ``removed`` have a negative n: later ones are still compared with them, but they seek no
+    further match.  Marking lines instead of filtering their many rows keeps those from being shuffled twice."""
+    if removed is not None:
+        lines = lines.join(removed.distinct().withColumn("matched", F.lit(True)), "id", "left").withColumn(
+            "n", F.when(F.col("matched"), -F.col("n")).otherwise(F.col("n")))
+    return lines.select("id", "n", *_MAPS, F.posexplode("tokens").alias("at", "token"))
+
+
+def _candidates(members: DataFrame, low: int, high: int, tasks: int) -> DataFrame:
+    """id, earlier_id of every line still seeking a match that may be similar to one of the members from
+    place ``low`` + 1 to ``high`` of its groups."""
     ranked = members.repartition(tasks, "token").withColumn(
         "rank", F.row_number().over(Window.partitionBy("token").orderBy("id", "at")))
     earlier = ranked.where(F.col("rank").between(low + 1, high)).select(
-        "token", *[F.col(c).alias(f"earlier_{c}") for c in ("id", "n", "at", "rank", *_MAPS)])
-    later = ranked if removed is None else ranked.join(removed, "id", "left_anti")
+        "token", F.abs("n").alias("earlier_n"), *[F.col(c).alias(f"earlier_{c}") for c in ("id", "at", "rank", *_MAPS)])
     both = F.col("n") + F.col("earlier_n")
     most = F.least(F.col("n") - F.col("at"), F.col("earlier_n") - F.col("earlier_at"))
     differ = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"earlier_{m}"))) for m in _MAPS)
     return saved(
-        later.join(earlier, "token").where(
+        ranked.where("n > 0").join(earlier, "token").where(
             (F.col("rank") > F.col("earlier_rank")) & (F.col("id") > F.col("earlier_id"))
             & ((100 + PERCENT) * most >= PERCENT * both) & ((100 + PERCENT) * differ <= (100 - PERCENT) * both))
         .select("id", "earlier_id").distinct(), "line-pairs")
@@ -183,17 +193,21 @@ def _candidates(members: DataFrame, removed: DataFrame | None, low: int, high: i
 def _later_matches(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """id of every one of the distinct ``lines`` that is similar to one with a smaller id."""
     compared = lines.where("n > 2")
-    members = compared.select("id", "n", *_MAPS, F.posexplode("tokens").alias("at", "token"))
     entries = compared.agg(F.sum(F.size("tokens").cast("long"))).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-entries // TASK_ENTRIES))
-    sizes = saved(members.groupBy("token").count().where(F.col("count") > FIRST_REFERENCES), "line-group-sizes")
-    large = lambda size: members.join(sizes.where(F.col("count") > size).select("token"), "token", "left_semi")
-    compare = lambda group, *rest: _matches(docs, lines, _candidates(group, *rest, tasks))
+    sizes = saved(_members(compared, None).groupBy("token").count().where(F.col("count") > FIRST_REFERENCES), "line-group-sizes")
+
+    def compare(removed: DataFrame | None, least: int, low: int, high: int) -> DataFrame:
+        members = _members(compared, removed)
+        if least:
+            members = members.join(sizes.where(F.col("count") > least).select("token"), "token", "left_semi")
+        return _matches(docs, lines, _candidates(members, low, high, tasks))
+
     removed, low, high = None, 0, FIRST_REFERENCES
     if not sizes.isEmpty():
-        removed = compare(large(FIRST_REFERENCES), None, 0, FEW_REFERENCES)
+        removed = compare(None, FIRST_REFERENCES, 0, FEW_REFERENCES)
     while True:
-        found = compare(large(low) if low else members, removed, low, high)
+        found = compare(removed, low, low, high)
         removed = found if removed is None else removed.unionByName(found)
         if sizes.where(F.col("count") > high).isEmpty():
             return removed.distinct()
