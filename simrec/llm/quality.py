@@ -1,9 +1,11 @@
 """Quality rules for documents: repetition, length and the perplexity of their characters.
 
-The language model is a modified Kneser-Ney model of five characters, counted over every document.
-Characters are folded to 32 classes (letters without case and accents, space, digits and kinds of
-symbols), so there are at most 2**25 five-grams however large the corpus is; that bounds the model,
-which every task holds as sorted arrays of packed n-grams.  Its counts still come from all texts.
+The language model is a modified Kneser-Ney model of five characters of any script, counted and fitted
+by Spark over every document, so it grows with the corpus.  A count is the number of documents that have
+an n-gram, less one: a document is judged by what the others hold, and can't vouch for itself.
+
+Every n-gram of the corpus gets its bits once.  They are stored as sorted arrays in files of bounded
+size, which Spark hands to the executors; a task has a few of them in memory at a time.
 
 A document is rejected when its perplexity lies outside the band of its language: far above it the
 text is noise, far below it is filler.  The band is wider for short texts.
@@ -11,12 +13,14 @@ text is noise, far below it is filler.  The band is wider for short texts.
 
 from __future__ import annotations
 
-import unicodedata
+import functools
+import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +30,23 @@ from simrec.llm.words import (
 )
 
 ORDER = 5
-BITS = 5
+BITS = 12
 LEAST_WORDS = 10
 REPEAT_PERCENT = 20
 #: Half-width of a band in bits per character: so many quartile ranges of the language, plus
 #: CHANCE / sqrt(characters), as the mean of a short text strays further.  Chosen on the labelled documents
 #: with even ids of a 10,000-document sample; of those with odd ids that pass the other rules, the band
-#: rejects 131 of 166 labelled bad and 20 of 1,702 labelled good.
-BAND_RANGES = 0.5
-CHANCE = 3.0
+#: rejects 152 of 166 labelled bad and 8 of 1,702 labelled good.
+BAND_RANGES = 0.75
+CHANCE = 3.25
 SYMBOLS = b"#*$%&|<>"
+#: Characters of one text looked at together, n-grams in one file of the model, files kept by a worker.
+RUN = 1 << 20
+FILE_GRAMS = 1 << 21
+KEPT_FILES = 4
+#: N-grams that a counting task gathers before it passes them on.
+GATHERED_GRAMS = 1 << 21
+_PAD = " " * (ORDER - 1)
 
 _SCORES = pa.struct([(c, pa.int64()) for c in (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] + [("bits", pa.float64())])
@@ -43,30 +54,23 @@ _SCORES_DDL = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_l
                "n_repeat_words: long, bits: double>")
 
 
-def _class(char: str) -> int:
-    """0 space, 1-26 letters a-z, 27 digit, 28 other letter, 29 punctuation, 30 symbol, 31 other."""
-    base = unicodedata.normalize("NFD", char)[0].lower()[0]
-    if "a" <= base <= "z":
-        return ord(base) - 96
-    kind = unicodedata.category(char)
-    if char.isspace():
-        return 0
-    return {"N": 27, "L": 28, "M": 28}.get(kind[0], 29 if char in ".,;:!?'\"()-" else 30 if kind[0] in "PS" else 31)
+def _folded(char: str) -> int:
+    """A character without case, as the lower bits of its code point; all digits and all spaces are alike."""
+    return ord(" " if char.isspace() else "0" if char.isdigit() else char.lower()[0]) % (1 << BITS)
 
 
-_CLASSES = np.array([_class(chr(i)) if not 0xD800 <= i < 0xE000 else 31 for i in range(1 << 16)], dtype=np.uint32)
+_FOLDED = np.array([_folded(chr(i)) for i in range(1 << 16)], dtype=np.uint64)
 
 
-def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def packed_grams(texts: list[str], before: str = _PAD) -> tuple[np.ndarray, np.ndarray]:
     """The five-gram ending at each character of each text, and where each text's begin.
 
-    Spaces stand before a text's first character."""
-    pad = " " * (ORDER - 1)
-    points = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le", "replace"), "<u4")
-    kinds = _CLASSES[np.minimum(points, 0xFFFF)]
+    ``before`` stands before the first text's first character, spaces before those of the others."""
+    points = np.frombuffer((before + _PAD.join(texts)).encode("utf-32-le", "replace"), "<u4")
+    kinds = _FOLDED[points & 0xFFFF]
     grams = kinds[ORDER - 1:].copy()
     for back in range(1, ORDER):
-        grams |= kinds[ORDER - 1 - back:len(kinds) - back] << np.uint32(BITS * back)
+        grams |= kinds[ORDER - 1 - back:len(kinds) - back] << np.uint64(BITS * back)
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
     keep = np.ones(len(grams), dtype=bool)
@@ -75,82 +79,129 @@ def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], np.concatenate([[0], np.cumsum(sizes)])
 
 
+def _runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``packed_grams`` of ``texts``; a single long text comes in runs."""
+    if len(texts) > 1 or len(texts[0]) <= RUN:
+        yield packed_grams(texts)
+    else:
+        for at in range(0, len(texts[0]), RUN):
+            yield packed_grams([texts[0][at:at + RUN]], texts[0][at - ORDER + 1:at] if at else _PAD)
+
+
+def _holders(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted n-grams of ``texts`` and how many of the texts have each."""
+    if len(texts) == 1:
+        grams = np.unique(np.concatenate([np.unique(g) for g, _ in _runs(texts)]))
+        return grams, np.ones(len(grams), np.int64)
+    grams, at = packed_grams(texts)
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(at))[order]
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = grams[1:] != grams[:-1]
+    first = np.flatnonzero(new)
+    new[1:] |= owner[1:] != owner[:-1]
+    return grams[first], np.add.reduceat(new, first, dtype=np.int64) if len(first) else np.empty(0, np.int64)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)])
+    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grams, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    """N-grams and how many of a task's texts have them, in one or more rows each."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([grams, *(g for g, _ in waiting)])
-        values = np.concatenate([counts, *(c for _, c in waiting)])
-        order = np.argsort(keys, kind="stable")
-        keys, values = keys[order], values[order]
-        first = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        return keys[first], np.add.reduceat(values, first) if len(first) else values
+    def rows() -> Iterator[pa.RecordBatch]:
+        grams, counts = parts.pop()
+        for at in range(0, len(grams), 1 << 17):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[at:at + (1 << 17)].astype(np.int64)), pa.array(counts[at:at + (1 << 17)])],
+                names=["gram", "n"])
 
     for batch in batches:
         for first, end, *_ in text_slices(batch.column(0)):
-            texts = [t or "" for t in batch.column(0)[first:end].to_pylist()]
-            waiting.append(np.unique(packed_grams(texts)[0], return_counts=True))
-            if len(waiting) >= 8:
-                (grams, counts), waiting = merged(), []
-    grams, counts = merged()
-    for at in range(0, len(grams), 1 << 17):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(grams[at:at + (1 << 17)].astype(np.int64)), pa.array(counts[at:at + (1 << 17)])],
-            names=["gram", "n"])
-
-
-@dataclass
-class CharacterModel:
-    """By order from 1: sorted n-grams, their probabilities, sorted contexts and their back-off."""
-
-    grams: list[np.ndarray]
-    chances: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-
-    def probability(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Chance of the last character of each n-gram after those before it."""
-        if order == 0:
-            return np.full(len(grams), 1 / (1 << BITS))
-        keys = self.grams[order - 1]
-        at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-        out = self.chances[order - 1][at].astype(np.float64)
-        missing = np.flatnonzero(keys[at] != grams)
-        if len(missing):
-            rest = grams[missing]
-            lower = self.probability(rest & np.uint32((1 << BITS * (order - 1)) - 1), order - 1)
-            known = self.contexts[order - 1]
-            context = rest >> np.uint32(BITS)
-            where = np.minimum(np.searchsorted(known, context), len(known) - 1)
-            out[missing] = np.where(known[where] == context, self.backoff[order - 1][where], 1.0) * lower
-        return out
-
-
-def fit_model(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """Interpolated modified Kneser-Ney from sorted five-grams and their counts.
-
-    Lower orders count the distinct characters before an n-gram, not its occurrences."""
-    levels = [(grams.astype(np.uint32), counts)]
+            parts.append(_holders([t or "" for t in batch.column(0)[first:end].to_pylist()]))
+            if len(parts) > 8:
+                parts = [_merged(parts)]
+                if len(parts[0][0]) > GATHERED_GRAMS:
+                    yield from rows()
+    if parts:
+        parts = [_merged(parts)]
+        yield from rows()
+
+
+def _discounts(level: DataFrame) -> list[float]:
+    """What modified Kneser-Ney takes off counts of one, two and more."""
+    found = {r["others"]: r["count"] for r in level.where("others BETWEEN 1 AND 4").groupBy("others").count().collect()}
+    seen = [max(found.get(k, 0), 1) for k in range(1, 5)]
+    y = seen[0] / (seen[0] + 2 * seen[1])
+    return [min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.05), k - 0.05) for k in range(1, 4)]
+
+
+def _lower(gram: str, order: int) -> Column:
+    """The last ``order`` characters of an n-gram."""
+    return F.col(gram).bitwiseAND(F.lit((1 << BITS * order) - 1))
+
+
+def train_model(docs: DataFrame) -> DataFrame:
+    """gram and chance: every five-gram of the texts of ``docs``, and how likely its last character is
+    after those before it, by what other documents hold.
+
+    Interpolated modified Kneser-Ney: lower orders count the distinct characters before an n-gram,
+    again less one."""
+    levels = [saved(docs.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(
+        (F.sum("n") - 1).alias("others")), "grams")]
     for order in range(ORDER - 1, 0, -1):
-        levels.append(np.unique(levels[-1][0] & np.uint32((1 << BITS * order) - 1), return_counts=True))
-    model = CharacterModel([], [], [], [])
-    for order, (keys, n) in enumerate(reversed(levels), 1):
-        seen = [max(int((n == k).sum()), 1) for k in range(1, 5)]
-        y = seen[0] / (seen[0] + 2 * seen[1])
-        discount = np.array([0.0] + [np.clip(k - (k + 1) * y * seen[k] / seen[k - 1], 0.05, k - 0.05)
-                                     for k in range(1, 4)])
-        context, first = np.unique(keys >> np.uint32(BITS), return_index=True)
-        off = discount[np.minimum(n, 3)]
-        total = np.add.reduceat(n, first)
-        spare = np.add.reduceat(off, first) / total
-        owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
-        lower = model.probability(keys & np.uint32((1 << BITS * (order - 1)) - 1), order - 1)
-        model.grams.append(keys)
-        model.chances.append(((n - off) / total[owner] + spare[owner] * lower).astype(np.float32))
-        model.contexts.append(context)
-        model.backoff.append(spare)
-    return model
+        levels.append(saved(levels[-1].groupBy(_lower("gram", order).alias("gram")).agg(
+            (F.count("*") - 1).alias("others")), "grams"))
+    chances = None
+    for order, level in enumerate(reversed(levels), 1):
+        one, two, more = _discounts(level)
+        off = F.expr(f"CASE others WHEN 0 THEN 0D WHEN 1 THEN {one}D WHEN 2 THEN {two}D ELSE {more}D END")
+        contexts = level.where("others > 0").groupBy(F.shiftright("gram", BITS).alias("context")).agg(
+            F.sum("others").alias("total"), F.sum(off).alias("spare"))
+        known = level.join(contexts, F.shiftright("gram", BITS) == F.col("context"), "left")
+        if chances is None:
+            known = known.withColumn("lower", F.lit(1 / (1 << BITS)))
+        else:
+            known = known.join(chances.select(F.col("gram").alias("end"), F.col("chance").alias("lower")),
+                               _lower("gram", order - 1) == F.col("end"))
+        own = F.coalesce((F.col("others") - off) / F.col("total"), F.lit(0.0))
+        chances = known.select("gram", (own + F.coalesce(F.expr("spare / total"), F.lit(1.0)) * F.col("lower")).alias("chance"))
+    return chances
+
+
+def _model_files(model: DataFrame) -> list[str]:
+    """Names of the model's files on the executors: sorted n-grams and their bits, one range a file."""
+    bits = saved(model.select("gram", (-F.log2("chance")).cast("float").alias("bits")), "gram-bits")
+    ranges = saved(bits.repartitionByRange(-(-bits.count() // FILE_GRAMS) or 1, "gram").sortWithinPartitions("gram"),
+                   "gram-ranges")
+    paths = sorted(ranges.inputFiles())
+    for path in paths:
+        ranges.sparkSession.sparkContext.addFile(path)
+    return [os.path.basename(path) for path in paths]
+
+
+@functools.lru_cache(KEPT_FILES)
+def _range(name: str) -> tuple[np.ndarray, np.ndarray]:
+    table = pq.read_table(SparkFiles.get(name))
+    return table["gram"].to_numpy().astype(np.uint64), table["bits"].to_numpy()
+
+
+def _bits(files: list[str], grams: np.ndarray) -> np.ndarray:
+    """Bits of the last character of each of the sorted ``grams``."""
+    out = np.full(len(grams), BITS, dtype=np.float32)
+    for name in files:
+        known, bits = _range(name)
+        if len(known):
+            low, high = np.searchsorted(grams, known[0]), np.searchsorted(grams, known[-1], side="right")
+            at = np.searchsorted(known, grams[low:high])
+            out[low:high] = np.where(known[at] == grams[low:high], bits[at], BITS)
+    return out
 
 
 def _repeats(unit: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,32 +239,35 @@ def rule_counts(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
             np.bincount(text[worded][later], minlength=n), np.diff(covered[at])]
 
 
-def _scores(model) -> Column:
-    """Rule counts and bits per character of the column ``text``."""
+def _scores(files: list[str]) -> Column:
+    """Rule counts and bits per character of the column ``text``, by the model in ``files``.
+
+    A character that repeats the one before it hardly costs bits; it isn't counted, so that rows of
+    symbols don't hide what is around them."""
     @F.arrow_udf(_SCORES_DDL)
     def score(column: pa.Array) -> pa.Array:
         out = [np.empty(0)] * 6
         parts: list[list[np.ndarray]] = []
+        texts = lambda first, end: [t or "" for t in column[first:end].to_pylist()]
+        known = np.empty(0, np.uint64)
+        for first, end, *_ in text_slices(column):
+            known = np.unique(np.concatenate([known, *(np.unique(g) for g, _ in _runs(texts(first, end)))]))
+        bits = _bits(files, known)
         for first, end, data, bounds in text_slices(column):
-            texts = [t or "" for t in column[first:end].to_pylist()]
-            grams, at = packed_grams(texts)
-            bits = np.concatenate([[0.0], np.cumsum(-np.log2(model.value.probability(grams)))]) if len(grams) else np.zeros(1)
-            parts.append([*rule_counts(data, bounds), np.diff(bits[at]) / np.maximum(np.diff(at), 1)])
+            total = np.zeros(end - first)
+            size = np.zeros(end - first, np.int64)
+            for grams, at in _runs(texts(first, end)):
+                new = ((grams ^ (grams >> np.uint64(BITS))) & np.uint64((1 << BITS) - 1)) != 0
+                sums = np.concatenate([[0.0], np.cumsum(bits[np.searchsorted(known, grams)] * new, dtype=np.float64)])
+                total += np.diff(sums[at])
+                size += np.diff(np.concatenate([[0], np.cumsum(new)])[at])
+            parts.append([*rule_counts(data, bounds), total / np.maximum(size, 1)])
         if parts:
             out = [np.concatenate(c) for c in zip(*parts)]
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(out, _SCORES)], fields=list(_SCORES))
     return score("text")
 
 
-def train_model(docs: DataFrame) -> CharacterModel:
-    """The character model of all texts of ``docs``; at most 2**25 n-grams reach the driver."""
-    counts = docs.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")).toArrow()
-    grams, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
-    order = np.argsort(grams)
-    return fit_model(grams[order], n[order])
-
-
 BASE_FAILED = f"(n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEAT_PERCENT} * n_words)"
 
 
@@ -235,8 +289,7 @@ def _judged(scored: DataFrame, bands: DataFrame) -> DataFrame:
 
 def judge_documents(docs: DataFrame) -> tuple[DataFrame, Column, DataFrame]:
     """Scores of ``docs`` (doc_id, text, lang), the score expression and the bands of the languages."""
-    model = docs.sparkSession.sparkContext.broadcast(train_model(docs))
-    score = _scores(model)
+    score = _scores(_model_files(train_model(docs)))
     scored = saved(docs.select("doc_id", "lang", score.alias("s")).select("doc_id", "lang", "s.*"), "quality")
     return scored, score, saved(_bands(scored), "quality-bands")
 

@@ -68,3 +68,25 @@ def rule_counts(text):
     repeated = {j for i in range(len(w) - 4) if windows[tuple(w[i:i + 5])] > 1 for j in range(i, i + 5)}
     lines = [x for x in text.split("\n") if WORD.search(x)]
     return (len(w), sum(map(len, w)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated))
+
+
+def character_chances(texts):
+    """Five characters -> chance of the last one, by a modified Kneser-Ney model of the other texts."""
+    grams = [{(" " * 4 + t)[i:i + 5] for i in range(len(t))} for t in texts]
+    level = collections.Counter(g for own in grams for g in own)
+    levels = [level]
+    for _ in range(4):
+        levels.append(collections.Counter(g[1:] for g in levels[-1]))
+    chances = {"": 1 / 4096}
+    for level in reversed(levels):
+        others = {g: n - 1 for g, n in level.items()}
+        seen = [max(sum(n == k for n in others.values()), 1) for k in range(1, 5)]
+        y = seen[0] / (seen[0] + 2 * seen[1])
+        off = [0] + [min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
+        total, spare = collections.Counter(), collections.Counter()
+        for g, n in others.items():
+            total[g[:-1]] += n
+            spare[g[:-1]] += off[min(n, 3)]
+        chances = {g: (n - off[min(n, 3)] + spare[g[:-1]] * chances[g[1:]]) / total[g[:-1]] if total[g[:-1]] else chances[g[1:]]
+                   for g, n in others.items()}
+    return chances
