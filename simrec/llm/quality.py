@@ -40,8 +40,11 @@ REPEAT_PERCENT = 20
 BAND_RANGES = 0.75
 CHANCE = 3.25
 SYMBOLS = b"#*$%&|<>"
-#: Characters of one text looked at together, n-grams in one file of the model, files kept by a worker.
+#: Characters of one long text looked at together.
 RUN = 1 << 20
+#: Text looked at together; workers keep much of what the arrays behind it take, which later jobs then lack.
+SLICE_BYTES = 3 << 18
+#: N-grams in one file of the model, and files that a worker keeps in memory.
 FILE_GRAMS = 1 << 21
 KEPT_FILES = 4
 #: N-grams that a counting task gathers before it passes them on.
@@ -123,7 +126,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["gram", "n"])
 
     for batch in batches:
-        for first, end, *_ in text_slices(batch.column(0)):
+        for first, end, *_ in text_slices(batch.column(0), SLICE_BYTES):
             parts.append(_holders([t or "" for t in batch.column(0)[first:end].to_pylist()]))
             if len(parts) > 8:
                 parts = [_merged(parts)]
@@ -250,10 +253,10 @@ def _scores(files: list[str]) -> Column:
         parts: list[list[np.ndarray]] = []
         texts = lambda first, end: [t or "" for t in column[first:end].to_pylist()]
         known = np.empty(0, np.uint64)
-        for first, end, *_ in text_slices(column):
+        for first, end, *_ in text_slices(column, SLICE_BYTES):
             known = np.unique(np.concatenate([known, *(np.unique(g) for g, _ in _runs(texts(first, end)))]))
         bits = _bits(files, known)
-        for first, end, data, bounds in text_slices(column):
+        for first, end, data, bounds in text_slices(column, SLICE_BYTES):
             total = np.zeros(end - first)
             size = np.zeros(end - first, np.int64)
             for grams, at in _runs(texts(first, end)):
@@ -264,6 +267,7 @@ def _scores(files: list[str]) -> Column:
             parts.append([*rule_counts(data, bounds), total / np.maximum(size, 1)])
         if parts:
             out = [np.concatenate(c) for c in zip(*parts)]
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(out, _SCORES)], fields=list(_SCORES))
     return score("text")
 
