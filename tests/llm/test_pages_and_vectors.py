@@ -93,3 +93,20 @@ def test_neighbours(spark):
         hits += len(set(found) & set(np.lexsort((np.arange(1500), -score))[:20].tolist()))
     assert hits >= 0.9 * 20 * len(got)
     assert nearest_by_product(table.limit(0)).count() == 0
+
+
+def test_neighbours_are_found_when_one_component_dominates(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((3000, 64)) * 0.1
+    vectors[:, 31] = vectors[:, 31] + rng.uniform(0, 10, 3000)
+    short = {5000 + i: [float(i), 1.0] for i in range(1, 22)}  # vectors of another length have neighbours too
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + list(short.items())
+    got: dict[int, list] = {}
+    for r in nearest_by_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got.pop(5020) == [5021, *range(5019, 5000, -1)]
+    assert set(got) == set(range(0, 3000, 20))
+    for query, found in got.items():
+        score = (vectors * vectors[query]).sum(axis=1)
+        score[query] = -np.inf
+        assert found == np.lexsort((np.arange(3000), -score))[:20].tolist()
