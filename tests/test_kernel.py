@@ -5,6 +5,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from simrec.operators import blocks
 from simrec.operators.blocks import block_pair_kernel, score_matrix
 from simrec.operators.similarity import nearest_neighbours, pairs_above
 
@@ -101,8 +102,6 @@ def test_block_sizing():
 
 
 def test_ties_do_not_grow_with_the_square_of_their_number(spark):
-    from simrec.operators import blocks
-
     n, k = 3000, 10
     scores = np.ones((50, n))
     rows, ids, _ = blocks._top_k_rows(scores, np.arange(50), np.arange(n), k)
@@ -112,3 +111,31 @@ def test_ties_do_not_grow_with_the_square_of_their_number(spark):
     rows, ids, _ = blocks._top_k_rows(scores, np.arange(40), np.arange(300), k)
     for i in range(40):
         assert set(np.lexsort((np.arange(300), -scores[i]))[:k]) <= set(ids[rows == i])
+
+
+def _packed(vectors, items_per_pack, side):
+    packs = []
+    ids = np.unique(vectors.id)
+    for at in range(0, len(ids), items_per_pack):
+        part = vectors[vectors.id.isin(ids[at:at + items_per_pack])]
+        packs.append(blocks.pack_vectors((at,), part).assign(side=side))
+    return pd.concat(packs)
+
+
+def test_every_score_leaves_by_the_pair_of_packs():
+    v = _random_vectors(np.random.default_rng(5), 60, 25, 0.3)
+    S, ids, _ = _brute(v, 4)
+    parts = pd.concat([_packed(v, 6, 0), _packed(v, 20, 1)])
+    out = list(blocks.pack_pair_scorer("shared")((0, 0), iter([parts])))
+    assert max(map(len, out)) <= 6 * 20
+    got = {(r.query_id, r.id) for r in pd.concat(out).itertuples()}
+    assert got == {(ids[a], ids[b]) for a, b in zip(*np.nonzero(S > 0)) if a != b}
+
+
+def test_candidates_do_not_grow_with_the_packs_of_a_block():
+    v = _random_vectors(np.random.default_rng(6), 120, 25, 0.3)
+    _, _, want = _brute(v, 3)
+    for size in (3, 120):
+        (out,) = blocks.pack_pair_scorer("topk", k=3, symmetric=True)((0, 0), iter([_packed(v, size, 0)]))
+        assert len(out) <= 120 * 4
+        assert set(zip(want.query_id, want.id)) <= set(zip(out.query_id, out.id))
