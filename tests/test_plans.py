@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from simrec.operators import requests as rq
 from simrec.operators import similarity as sim
 from simrec.operators import soup as sp
 from simrec.operators import tfidf
-from simrec.plans import serve
+from simrec.plans import evaluate, serve
 from simrec.plans.model import build_model
 from simrec.sources.tables import read_catalog, read_requests
 
@@ -78,3 +79,15 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<request_id:bigint" in text
     narrow = plan_text(read_catalog(spark, tiny).select("id", F.col("popularity")))
     assert "ReadSchema: struct<id:bigint,popularity:double>" in narrow
+
+
+def test_a_large_corpus_gets_more_tasks(spark):
+    corpus = spark.createDataFrame([(1, "red fox"), (2, "red owl")], "id long, soup string")
+    assert tfidf.term_counts(corpus, n_items=30 * tfidf.ITEMS_PER_TASK).rdd.getNumPartitions() == 30
+
+
+def test_genre_lists_are_compared_without_remembering_pairs(spark):
+    tags = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["b"]), (4, ["c"]), (5, [])], "id long, genres array<string>")
+    chance = evaluate._chance(tags, 5)
+    assert {r.id: r.chance for r in chance.collect()} == {1: 0.5, 2: 0.5, 3: 0.5, 4: 0.0}
+    assert not re.search(r"keys=\[[^]]*others", plan_text(chance), re.I)
