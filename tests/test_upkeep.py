@@ -176,3 +176,8 @@ def test_index_file_matches_by_position(spark, scratch_dir):
         f.write("id,title,poster_path,popularity\n77,late,,\n")
     with pytest.raises(export.MismatchError):
         export.check_export(spark, path)
+
+
+def test_response_files_are_compressed(spark, tiny):
+    files = jobs.results_json(spark, tiny).inputFiles()
+    assert files and all(name.endswith(".json.gz") for name in files)
