@@ -178,6 +178,20 @@ def test_index_file_matches_by_position(spark, scratch_dir):
         export.check_export(spark, path)
 
 
+def test_titles_of_the_same_words_are_searched_once(spark, tiny, monkeypatch):
+    asked = []
+    search = jobs.sim.nearest_to_vectors
+
+    def counted(vectors, queries, *rest):
+        asked.append((queries.count(), jobs.sim.equal_vectors(vectors).select("first_id").distinct().count()))
+        return search(vectors, queries, *rest)
+
+    monkeypatch.setattr(jobs.sim, "nearest_to_vectors", counted)
+    found = jobs.search_by_text(spark, tiny)
+    ((searched, distinct),) = asked
+    assert searched == distinct < found.select("query").distinct().count()
+
+
 def test_response_files_are_compressed(spark, tiny):
     files = jobs.results_json(spark, tiny).inputFiles()
     assert files and all(name.endswith(".json.gz") for name in files)
