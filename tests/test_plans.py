@@ -86,6 +86,11 @@ def test_a_large_corpus_gets_more_tasks(spark):
     assert tfidf.term_counts(corpus, n_items=30 * tfidf.ITEMS_PER_TASK).rdd.getNumPartitions() == 30
 
 
+def test_small_partitions_of_a_large_corpus_are_not_merged(spark):
+    corpus = spark.range(100).selectExpr("id", "concat('red fox', id) AS soup")
+    assert tfidf.term_counts(corpus, n_items=3 * tfidf.ITEMS_PER_TASK).rdd.getNumPartitions() >= 3
+
+
 def test_genre_lists_are_compared_without_remembering_pairs(spark):
     tags = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["b"]), (4, ["c"]), (5, [])], "id long, genres array<string>")
     chance = evaluate._chance(tags, 5)
